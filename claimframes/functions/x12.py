@@ -99,3 +99,17 @@ def is_seg(tag: str) -> Column:
 
 def is_nm1(code: str) -> Column:
     return (F.col("seg_id") == F.lit("NM1")) & (raw(1) == F.lit(code))
+
+
+# Date format qualifiers that some senders place in DTM02, ahead of the date itself.
+DATE_FORMATS = ("D8", "RD8", "DT")
+
+
+def dtm_text(elements: str = "elements") -> Column:
+    """The date text of a DTM segment: DTM02, or DTM03 when DTM02 is a format qualifier."""
+    second = raw(2, elements)
+    return F.when(second.isin(*DATE_FORMATS), raw(3, elements)).otherwise(second)
+
+
+def dtm_date(elements: str = "elements") -> Column:
+    return date8(dtm_text(elements))

@@ -114,3 +114,31 @@ def components(segs: DataFrame) -> DataFrame:
                  F.format_string("%02d", F.col("cpos") + 1)).alias("name"),
         "value",
     )
+
+
+# DuckDB SQL stating the separators of every landed file (edi_inbound as a view).
+DELIMITERS_SQL = """
+SELECT path,
+       coalesce(payload LIKE 'ISA%' AND length(payload) >= 106, false) AS has_isa,
+       CASE WHEN payload LIKE 'ISA%' AND length(payload) >= 106 THEN substr(payload, 4, 1) END AS element_sep,
+       CASE WHEN payload LIKE 'ISA%' AND length(payload) >= 106 THEN substr(payload, 83, 1) END AS repetition_sep,
+       CASE WHEN payload LIKE 'ISA%' AND length(payload) >= 106 THEN substr(payload, 105, 1) END AS component_sep,
+       CASE WHEN payload LIKE 'ISA%' AND length(payload) >= 106 THEN substr(payload, 106, 1) END AS segment_terminator
+FROM edi_inbound
+"""
+
+# DuckDB SQL stating the segment rows of every file with a full ISA header.
+SEGMENTS_SQL = """
+WITH files AS (
+    SELECT path, substr(payload, 4, 1) AS es, string_split(payload, substr(payload, 106, 1)) AS pieces
+    FROM edi_inbound WHERE payload LIKE 'ISA%' AND length(payload) >= 106
+), pieces AS (
+    SELECT path, es, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS i FROM files
+), cleaned AS (
+    SELECT path, es, i, regexp_replace(piece, '^[\\r\\n]+|[\\r\\n]+$', '', 'g') AS t FROM pieces
+), kept AS (
+    SELECT path, es, t, row_number() OVER (PARTITION BY path ORDER BY i) AS seg_pos FROM cleaned WHERE t <> ''
+)
+SELECT path, CAST(seg_pos AS INTEGER) AS seg_pos, string_split(t, es)[1] AS seg_id, string_split(t, es) AS elements
+FROM kept
+"""

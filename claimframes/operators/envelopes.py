@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from claimframes.functions.x12 import date6, date8, raw
 
 # Tags whose latest position is tracked for every segment.
-TRACKED = ("ISA", "IEA", "GS", "GE", "ST", "SE", "BHT", "BPR", "HL", "CLM", "LX", "SBR", "CLP",
-           "SVC", "LIN", "SVD", "LQ", "NM1", "N1", "TRN", "PER", "STC", "SV1", "SV2")
+TRACKED = ("ISA", "IEA", "GS", "GE", "ST", "SE", "HL", "CLM", "LX", "SBR", "CLP", "SVC", "LIN", "SVD", "LQ",
+           "NM1", "N1", "TRN")
 
 # Segments that anchor the REF, DTP, DTM, AMT and QTY segments after them.
 ANCHORS = ("BHT", "BPR", "HL", "NM1", "N1", "CLM", "CLP", "SVC", "LX", "LIN", "SBR", "TRN")
@@ -119,6 +119,7 @@ def label(segs: DataFrame) -> DataFrame:
         *[f"last_{t.lower()}" for t in TRACKED],
         "se_before", "ge_before", "iea_before",
         c("_st.st02").alias("open_st02"), c("_gs.gs06").alias("open_gs06"),
+        c("_st.txn_set").alias("open_txn_set"),
     )
 
 

@@ -71,8 +71,11 @@ def _claims(d: Decoded, guide: str) -> DataFrame:
     return out.join(dep, ["path", "hl23_pos"], "left")
 
 
-def institutional_claims(d: Decoded) -> DataFrame:
-    """One row per institutional claim with facility, frequency, statement period and parties."""
+def institutional_claims(d: Decoded, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per institutional claim with facility, frequency, statement period and parties.
+
+    ``keep`` adds internal columns (such as st_pos) for joins by other tables.
+    """
     out = _claims(d, INSTITUTIONAL)
     clm05 = F.get(c("clm"), 5)
     start, end = date_range(F.get(c("dtp434"), 2), F.get(c("dtp434"), 3))
@@ -85,12 +88,12 @@ def institutional_claims(d: Decoded) -> DataFrame:
         c("n_lines").cast("int").alias("n_lines"),
         start.alias("statement_start"), end.alias("statement_end"),
         g("cl1", 1).alias("admission_type"), g("cl1", 2).alias("admission_source"),
-        g("cl1", 3).alias("patient_status"),
+        g("cl1", 3).alias("patient_status"), *keep,
     )
 
 
-def professional_claims(d: Decoded) -> DataFrame:
-    """One row per professional claim, under a subscriber or a dependent."""
+def professional_claims(d: Decoded, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per professional claim, under a subscriber or a dependent (``keep`` as above)."""
     out = _claims(d, PROFESSIONAL)
     clm05 = F.get(c("clm"), 5)
     dep = c("patient_is_dependent")
@@ -103,7 +106,7 @@ def professional_claims(d: Decoded) -> DataFrame:
         "billing_npi", "subscriber_member_id", "patient_is_dependent", "payer_id",
         c("n_lines").cast("int").alias("n_lines"),
         F.when(dep, c("dep_last")).otherwise(c("sub_last")).alias("patient_last_name"),
-        F.when(dep, c("dep_first")).otherwise(c("sub_first")).alias("patient_first_name"),
+        F.when(dep, c("dep_first")).otherwise(c("sub_first")).alias("patient_first_name"), *keep,
     )
 
 
@@ -387,3 +390,20 @@ def line_form_answers(d: Decoded) -> DataFrame:
         F.nullif(raw(3), F.lit("")).alias("answer_text"), date8(raw(4)).alias("answer_date"),
         quantity(raw(5)).alias("answer_percent"),
     )
+
+
+CLAIM_COLUMNS = ("path", "clm_pos", "claim_id", "charge", "frequency_code", "billing_npi", "subscriber_member_id",
+                 "payer_id", "n_lines", "st_pos")
+
+
+def all_claims(d: Decoded) -> DataFrame:
+    """Professional and institutional claims together, with kind and transaction position."""
+    prof = professional_claims(d, keep=("st_pos",)).select(*CLAIM_COLUMNS).withColumn("kind", F.lit("professional"))
+    inst = institutional_claims(d, keep=("st_pos",)).select(*CLAIM_COLUMNS).withColumn("kind", F.lit("institutional"))
+    return prof.unionByName(inst)
+
+
+def all_lines(d: Decoded) -> DataFrame:
+    """Professional and institutional service lines together: path, clm_pos, procedure, charge."""
+    cols = ("path", "clm_pos", "lx_pos", "claim_id", "procedure_code", "charge")
+    return professional_lines(d).select(*cols).unionByName(institutional_lines(d).select(*cols))

@@ -9,24 +9,38 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from claimframes.operators.decode import segments
 from claimframes.operators.envelopes import label, transactions
 from claimframes.operators.faults import envelope_check, sound
 from claimframes.operators.hl_tree import hl_tree
+from claimframes.session import cut_lineage
 from claimframes.sources.tables import read_inbound
 
 
 class Decoded:
     """Decode stages over a DataFrame of landed files (path, folder, payload, ...)."""
 
-    def __init__(self, inbound: DataFrame):
+    def __init__(self, inbound: DataFrame, reuse: str = "persist"):
+        """``reuse`` says how the labelled and sound segments are kept for the many tables
+        built from them: "persist" (executor memory, spilling to disk; lost blocks are
+        recomputed), "checkpoint" (written to spark.checkpoint.dir, lineage cut), or "none".
+        """
         self.inbound = inbound
+        self.reuse = reuse
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if self.reuse == "checkpoint":
+            return cut_lineage(df)
+        if self.reuse == "persist":
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return df
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Decoded":
-        return cls(read_inbound(spark, tables_dir))
+    def from_tables(cls, spark: SparkSession, tables_dir: str, reuse: str = "persist") -> "Decoded":
+        return cls(read_inbound(spark, tables_dir), reuse)
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -37,7 +51,8 @@ class Decoded:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return label(self.segments)
+        """Labelled segments, kept once (see ``reuse``) for every table built from them."""
+        return self._keep(label(self.segments))
 
     @cached_property
     def hl(self) -> DataFrame:
@@ -49,8 +64,8 @@ class Decoded:
 
     @cached_property
     def sound(self) -> DataFrame:
-        """Labelled segments of files without structural faults."""
-        return sound(self.labelled, self.hl)
+        """Labelled segments of files without structural faults (kept as above)."""
+        return self._keep(sound(self.labelled, self.hl))
 
     @cached_property
     def sound_transactions(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimframes.functions.x12 import AMOUNT, amount, date8, part, parts_from, quantity, raw
+from claimframes.functions.x12 import AMOUNT, amount, date8, dtm_date, part, parts_from, quantity, raw
 from claimframes.plans.decoded import Decoded
 from claimframes.plans.gather import any_value, carry, first_seg, g, later_than, q, seg_is
 
@@ -36,7 +36,7 @@ def payments(d: Decoded) -> DataFrame:
     )
 
 
-def claim_payments(d: Decoded) -> DataFrame:
+def claim_payments(d: Decoded, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per paid, denied or reversed claim (CLP) in a remittance."""
     s = d.sound_of_set("835").where(c("clp_pos").isNotNull())
     rows = s.groupBy("path", "clp_pos").agg(
@@ -50,7 +50,7 @@ def claim_payments(d: Decoded) -> DataFrame:
         amount(F.get(c("clp"), 3)).alias("charge"), amount(F.get(c("clp"), 4)).alias("paid"),
         amount(F.get(c("clp"), 5)).alias("patient_resp"), g("clp", 6).alias("filing_code"),
         g("clp", 7).alias("payer_claim_id"), g("qc", 9).alias("patient_member_id"),
-        g("moa", 3).alias("remark"), date8(F.get(c("dtm"), 2)).alias("claim_date"), "n_lines",
+        g("moa", 3).alias("remark"), dtm_date("dtm").alias("claim_date"), "n_lines", *keep,
     )
 
 
@@ -68,12 +68,12 @@ def line_payments(d: Decoded) -> DataFrame:
         part(svc01, 1).alias("procedure_qualifier"), part(svc01, 2).alias("procedure_code"),
         parts_from(svc01, 3, 6).alias("modifiers"),
         amount(F.get(c("svc"), 2)).alias("charge"), amount(F.get(c("svc"), 3)).alias("paid"),
-        quantity(F.get(c("svc"), 5)).alias("units"), date8(F.get(c("dtm"), 2)).alias("service_date"),
+        quantity(F.get(c("svc"), 5)).alias("units"), dtm_date("dtm").alias("service_date"),
         amount(F.get(c("amt"), 2)).alias("allowed_amount"),
     )
 
 
-def adjustments(d: Decoded) -> DataFrame:
+def adjustments(d: Decoded, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per adjustment (reason, amount, quantity) triple of every CAS segment."""
     s = d.sound_of_set("835").where(seg_is("CAS"))
     clp = F.when(c("last_clp") > c("st_pos"), c("last_clp"))
@@ -85,14 +85,14 @@ def adjustments(d: Decoded) -> DataFrame:
                            F.get(c("elements"), i * 3 + 2).alias("reason"),
                            F.get(c("elements"), i * 3 + 3).alias("amt"),
                            F.get(c("elements"), i * 3 + 4).alias("qty")))
-    ex = s.select("path", "seg_pos", "_clp", "_svc", F.when(c("_clp").isNotNull(), c("clp_id")).alias("claim_id"),
+    ex = s.select("path", "seg_pos", "_clp", "_svc", *keep, F.when(c("_clp").isNotNull(), c("clp_id")).alias("claim_id"),
                   F.nullif(raw(1), F.lit("")).alias("group_code"), F.inline(triples))
     return ex.where(F.coalesce(c("reason"), F.lit("")) != "").select(
         "path", c("seg_pos").alias("cas_pos"), "triple_no", c("_clp").cast("int").alias("clp_pos"),
         "claim_id", c("_svc").cast("int").alias("svc_pos"),
         F.when(c("_svc").isNotNull(), F.lit("line")).otherwise(F.lit("claim")).alias("level"),
         "group_code", c("reason").alias("reason_code"), amount(c("amt")).alias("amount"),
-        quantity(c("qty")).alias("quantity"),
+        quantity(c("qty")).alias("quantity"), *keep,
     )
 
 
@@ -104,3 +104,9 @@ def provider_adjustments(d: Decoded) -> DataFrame:
         a = F.coalesce(amount(F.get(c("elements"), i)), F.lit(0).cast(AMOUNT))
         total = a if total is None else total + a
     return s.groupBy("path", "st_pos").agg(F.sum(total).alias("provider_adjustment_total"))
+
+
+def remits_with_payment(d: Decoded) -> DataFrame:
+    """Claim payments with payer, payee and payment date of their remittance transaction."""
+    pay = payments(d).select("path", "st_pos", "payer_id", "payee_npi", "payment_date")
+    return claim_payments(d).join(pay, ["path", "st_pos"], "left")

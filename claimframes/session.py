@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Decoding groups and windows by file path, so joins on
 # (path, position) keys can reuse the path partitioning when co-partitioning on a subset
@@ -34,20 +34,30 @@ def build_session(master: str = "local[*]", app_name: str = "claimframes",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir.
+    """The shared folder named by spark.checkpoint.dir, made the context's checkpoint folder.
 
-    On a cluster this must be set to storage every executor can reach. Only when it is
-    unset (local runs and tests) a fresh local folder is taken and recorded in the session.
+    On a cluster this must name storage every executor can reach, and it is an error to
+    leave it unset. Only a local-mode session without it (local runs and tests) gets a
+    fresh folder of its own.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
     sc = spark.sparkContext
     if sc.getCheckpointDir():
-        path = sc.getCheckpointDir()
-    else:
-        path = tempfile.mkdtemp(prefix="claimframes-ckpt-")
-        sc.setCheckpointDir(path)
-        path = sc.getCheckpointDir() or path
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+        return sc.getCheckpointDir()
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="claimframes-ckpt-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a DataFrame in the checkpoint folder and continue from the written copy.
+
+    The copy keeps the partitioning of the plan that produced it, so later group-bys on
+    the same keys do not shuffle again, and a lost executor re-reads it instead of
+    recomputing the whole lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
