@@ -149,7 +149,7 @@ WITH s AS (
                         CASE WHEN NOT known OR r IS DISTINCT FROM repetition_sep THEN 'repetition' END,
                         CASE WHEN NOT known OR c IS DISTINCT FROM component_sep THEN 'component' END,
                         CASE WHEN NOT known OR t IS DISTINCT FROM segment_terminator THEN 'terminator' END],
-                       x -> x IS NOT NULL) AS mismatched
+                       lambda x: x IS NOT NULL) AS mismatched
     FROM j
 )
 SELECT path, partner_id, mismatched, file_component_sep, partner_component_sep FROM m WHERE len(mismatched) > 0
