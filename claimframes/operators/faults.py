@@ -1,6 +1,6 @@
 """Structural faults of X12 files, and the segments of sound files.
 
-Faults are found with group-bys on the labelled segments, one per envelope level
+Faults are found with one group-by on the labelled segments by envelope scope, rolled up per level
 (transaction, functional group, interchange), plus the HL tree statuses and the
 per-file text checks. All of them are keyed by path first, so they reuse the path
 partitioning of the labelling window; the anti-join that keeps the segments of sound
@@ -46,7 +46,11 @@ def text_faults(inbound: DataFrame) -> DataFrame:
 
 
 def segment_faults(labelled: DataFrame, hl: DataFrame) -> DataFrame:
-    """Faults found in the segments of files that have an ISA header: (path, error_code, first_seg_pos)."""
+    """Faults found in the segments of files that have an ISA header: (path, error_code, first_seg_pos).
+
+    One pass groups the segments by their (interchange, group, transaction) scopes; the
+    envelope checks then roll these few rows per file up to each envelope level.
+    """
     c = F.col
     seg = c("seg_id")
 
@@ -56,9 +60,20 @@ def segment_faults(labelled: DataFrame, hl: DataFrame) -> DataFrame:
     def first_pos(tag):
         return F.min(F.when(seg == tag, c("seg_pos")))
 
-    txn = labelled.where(c("st_pos").isNotNull()).groupBy("path", "st_pos").agg(
-        F.count(F.lit(1)).alias("n"), first_elements("ST").alias("st"), first_elements("SE").alias("se"),
-        first_pos("SE").alias("se_pos"))
+    fine = labelled.groupBy("path", "isa_pos", "gs_pos", "st_pos").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(seg == "ST").alias("n_st"), F.count_if(seg == "GS").alias("n_gs"),
+        first_elements("ST").alias("st"), first_elements("SE").alias("se"), first_pos("SE").alias("se_pos"),
+        first_elements("GS").alias("gs"), first_elements("GE").alias("ge"), first_pos("GE").alias("ge_pos"),
+        first_elements("ISA").alias("isa"), first_elements("IEA").alias("iea"), first_pos("IEA").alias("iea_pos"),
+        F.max(F.when(c("unterminated"), c("seg_pos"))).alias("last_pos_open"),
+    )
+
+    def first_of(col_name, pos_name):
+        return F.min_by(c(col_name), c(pos_name))
+
+    txn = fine.where(c("st_pos").isNotNull()).groupBy("path", "st_pos").agg(
+        F.sum("n").alias("n"), F.min_by(c("st"), F.when(c("st").isNotNull(), c("n"))).alias("st"),
+        first_of("se", "se_pos").alias("se"), F.min("se_pos").alias("se_pos"))
     txn_faults = _from_groups(
         txn,
         _fault("missing_trailer", c("se").isNull(), c("st_pos")),
@@ -66,9 +81,9 @@ def segment_faults(labelled: DataFrame, hl: DataFrame) -> DataFrame:
         _fault("control_mismatch", c("se").isNotNull() & ~_trim_eq(F.get(c("se"), 2), F.get(c("st"), 2)),
                c("se_pos")),
     )
-    grp = labelled.where(c("gs_pos").isNotNull()).groupBy("path", "gs_pos").agg(
-        F.count_if(seg == "ST").alias("n"), first_elements("GS").alias("gs"), first_elements("GE").alias("ge"),
-        first_pos("GE").alias("ge_pos"))
+    grp = fine.where(c("gs_pos").isNotNull()).groupBy("path", "gs_pos").agg(
+        F.sum("n_st").alias("n"), F.min_by(c("gs"), F.when(c("gs").isNotNull(), c("n"))).alias("gs"),
+        first_of("ge", "ge_pos").alias("ge"), F.min("ge_pos").alias("ge_pos"))
     grp_faults = _from_groups(
         grp,
         _fault("missing_trailer", c("ge").isNull(), c("gs_pos")),
@@ -76,9 +91,9 @@ def segment_faults(labelled: DataFrame, hl: DataFrame) -> DataFrame:
         _fault("control_mismatch", c("ge").isNotNull() & ~_trim_eq(F.get(c("ge"), 2), F.get(c("gs"), 6)),
                c("ge_pos")),
     )
-    icg = labelled.where(c("isa_pos").isNotNull()).groupBy("path", "isa_pos").agg(
-        F.count_if(seg == "GS").alias("n"), first_elements("ISA").alias("isa"),
-        first_elements("IEA").alias("iea"), first_pos("IEA").alias("iea_pos"))
+    icg = fine.where(c("isa_pos").isNotNull()).groupBy("path", "isa_pos").agg(
+        F.sum("n_gs").alias("n"), F.min_by(c("isa"), F.when(c("isa").isNotNull(), c("n"))).alias("isa"),
+        first_of("iea", "iea_pos").alias("iea"), F.min("iea_pos").alias("iea_pos"))
     icg_faults = _from_groups(
         icg,
         _fault("missing_trailer", c("iea").isNull(), c("isa_pos")),
@@ -87,8 +102,9 @@ def segment_faults(labelled: DataFrame, hl: DataFrame) -> DataFrame:
         _fault("control_mismatch", c("iea").isNotNull() & ~_trim_eq(F.get(c("iea"), 2), F.get(c("isa"), 13)),
                c("iea_pos")),
     )
-    unterminated = labelled.where(c("unterminated")).groupBy("path").agg(
-        F.lit("unterminated").alias("error_code"), F.max("seg_pos").cast("int").alias("first_seg_pos"))
+    unterminated = fine.groupBy("path").agg(F.max("last_pos_open").cast("int").alias("first_seg_pos")) \
+        .where(c("first_seg_pos").isNotNull()).select("path", F.lit("unterminated").alias("error_code"),
+                                                      "first_seg_pos")
     hl_faults = hl.where(c("status") != "ok").select(
         "path", F.concat(F.lit("hl_"), c("status")).alias("error_code"), c("hl_pos").alias("first_seg_pos"))
     return txn_faults.unionByName(grp_faults).unionByName(icg_faults).unionByName(unterminated) \
