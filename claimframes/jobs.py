@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimframes.operators import decode, envelopes
-from claimframes.plans import acks, analytics, claims, common, remits, reports, reviews
+from claimframes.operators import decode, envelopes, json_docs
+from claimframes.plans import acks, analytics, claims, common, episodes, ledger, remits, reports, reviews, risk
 from claimframes.plans.decoded import Decoded
 from claimframes.sources.tables import read_inbound, read_table
 
@@ -272,3 +272,51 @@ def separator_mismatch(spark, tables_dir):
 
 def segment_census(spark, tables_dir):
     return reports.segment_census(_d(spark, tables_dir))
+
+
+# Converted JSON documents
+
+def _converted(spark, tables_dir):
+    return read_table(spark, tables_dir, "converted_json", ("path", "folder", "json_text"))
+
+
+def json_validate(spark, tables_dir):
+    return json_docs.json_validate(_converted(spark, tables_dir))
+
+
+def unnest_all(spark, tables_dir):
+    return json_docs.unnest_all(_converted(spark, tables_dir))
+
+
+def field_census(spark, tables_dir):
+    return json_docs.field_census(_converted(spark, tables_dir))
+
+
+def flatten_converted_json(spark, tables_dir):
+    return json_docs.flatten_converted_json(_converted(spark, tables_dir))
+
+
+# Ledger, episodes and risk
+
+def _ledger(spark, tables_dir):
+    return read_table(spark, tables_dir, "claim_ledger")
+
+
+def _changes(spark, tables_dir):
+    return read_table(spark, tables_dir, "ledger_changes")
+
+
+def ledger_reconcile(spark, tables_dir):
+    return ledger.ledger_reconcile(_ledger(spark, tables_dir), _d(spark, tables_dir))
+
+
+def ledger_history(spark, tables_dir):
+    return ledger.ledger_history(_ledger(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def claim_episodes(spark, tables_dir):
+    return episodes.claim_episodes(_d(spark, tables_dir))
+
+
+def denial_risk_model(spark, tables_dir):
+    return risk.denial_risk_model(_d(spark, tables_dir))

@@ -61,3 +61,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context), as --py-files would.
+
+    Jobs that run pandas functions on executors call this; when the package is already
+    installed on the cluster the extra copy is harmless.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="claimframes-pkg-"), "claimframes.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
