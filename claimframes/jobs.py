@@ -7,11 +7,17 @@ DataFrame; nothing runs until the caller writes or collects it.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimframes.operators import decode, envelopes, json_docs
-from claimframes.plans import acks, analytics, claims, common, episodes, ledger, remits, reports, reviews, risk
+from claimframes.plans import (acks, analytics, claims, common, episodes, fees, ledger, remits, reports, reviews,
+                               risk)
 from claimframes.plans.decoded import Decoded
+from claimframes.session import checkpoint_dir
+from claimframes.sources import excel
 from claimframes.sources.tables import read_inbound, read_table
 
 
@@ -320,3 +326,26 @@ def claim_episodes(spark, tables_dir):
 
 def denial_risk_model(spark, tables_dir):
     return risk.denial_risk_model(_d(spark, tables_dir))
+
+
+# Workbooks
+
+def _fee_rows(spark, tables_dir):
+    books = read_table(spark, tables_dir, "fee_workbooks", ("path", "content"))
+    rows, _ = excel.read_excel(books, "Fees", fees.FEE_SCHEMA)
+    return rows
+
+
+def excel_read_workbooks(spark, tables_dir):
+    return _fee_rows(spark, tables_dir)
+
+
+def excel_write_workbooks(spark, tables_dir):
+    out_dir = os.path.join(checkpoint_dir(spark), f"workbooks-{uuid.uuid4().hex}")
+    manifest = excel.write_excel(_ledger(spark, tables_dir), out_dir, "payer_id", "Postings")
+    return manifest.withColumnRenamed("group_value", "payer_id")
+
+
+def fee_schedule_check(spark, tables_dir):
+    return fees.fee_schedule_check(_d(spark, tables_dir), _fee_rows(spark, tables_dir),
+                                   read_table(spark, tables_dir, "trading_partners"))
