@@ -11,13 +11,14 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimframes.operators import decode, envelopes, json_docs
 from claimframes.plans import (acks, analytics, claims, common, episodes, fees, ledger, remits, reports, reviews,
                                risk)
 from claimframes.plans.decoded import Decoded
 from claimframes.session import checkpoint_dir
-from claimframes.sources import excel
+from claimframes.sources import excel, jdbc
 from claimframes.sources.tables import read_inbound, read_table
 
 
@@ -349,3 +350,56 @@ def excel_write_workbooks(spark, tables_dir):
 def fee_schedule_check(spark, tables_dir):
     return fees.fee_schedule_check(_d(spark, tables_dir), _fee_rows(spark, tables_dir),
                                    read_table(spark, tables_dir, "trading_partners"))
+
+
+# Claims database over JDBC (an embedded database in the checkpoint folder when none is given)
+
+QUERY_INSTANCE = ("SELECT ledger_id, claim_id, payer_id, paid_amount, paid_date FROM claim_ledger "
+                  "WHERE claim_status = '4'")
+
+
+def _database(spark):
+    """A fresh embedded database; it lives in the driver's JVM, so it serves local-mode sessions only."""
+    folder = checkpoint_dir(spark)
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    if "://" in folder or not spark.sparkContext.master.startswith("local"):
+        raise ValueError("the embedded claims database needs a local-mode session; pass a Connection instead")
+    return jdbc.Connection.derby(os.path.join(folder, f"derby-{uuid.uuid4().hex}", "claims"))
+
+
+def _loaded_ledger(spark, tables_dir, column_types=jdbc.LEDGER_COLUMN_TYPES):
+    conn = _database(spark)
+    jdbc.write_jdbc(_ledger(spark, tables_dir), conn, "claim_ledger", mode="overwrite", column_types=column_types)
+    return conn
+
+
+def _typed_ledger(df):
+    return df.select(*[F.col(x).cast("timestamp_ntz").alias(x) if x == "posted_at" else F.col(x)
+                       for x in ledger.LEDGER_COLUMNS])
+
+
+def jdbc_query_read(spark, tables_dir):
+    conn = _loaded_ledger(spark, tables_dir)
+    return jdbc.read_jdbc(spark, conn, QUERY_INSTANCE, "ledger_id BIGINT, paid_amount DECIMAL(18,2)")
+
+
+def jdbc_partitioned_read(spark, tables_dir):
+    conn = _loaded_ledger(spark, tables_dir)
+    df = jdbc.read_jdbc_partitioned(spark, conn, "SELECT * FROM claim_ledger", "ledger_id", 1, 1, 100,
+                                    custom_schema=jdbc.LEDGER_SCHEMA_OVERRIDE)
+    return _typed_ledger(df)
+
+
+def jdbc_write_table(spark, tables_dir):
+    conn = _database(spark)
+    rows = _ledger(spark, tables_dir)
+    jdbc.write_jdbc(rows, conn, "ledger_copy", mode="overwrite", column_types=jdbc.LEDGER_COLUMN_TYPES)
+    jdbc.write_jdbc(rows, conn, "ledger_copy", mode="append")
+    return _typed_ledger(jdbc.read_jdbc(spark, conn, "SELECT * FROM ledger_copy", jdbc.LEDGER_SCHEMA_OVERRIDE))
+
+
+def ledger_staged_upsert(spark, tables_dir):
+    conn = _loaded_ledger(spark, tables_dir, column_types=None)
+    jdbc.staged_upsert("claim_ledger", ledger.winning_changes(_changes(spark, tables_dir)), conn)
+    return _typed_ledger(jdbc.read_jdbc(spark, conn, "SELECT * FROM claim_ledger", jdbc.LEDGER_SCHEMA_OVERRIDE))
