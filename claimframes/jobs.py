@@ -20,6 +20,7 @@ from claimframes.plans.decoded import Decoded
 from claimframes.session import checkpoint_dir
 from claimframes.sources import excel, jdbc
 from claimframes.sources.tables import read_inbound, read_table
+from claimframes.streaming import jobs as stream_jobs
 
 
 def _d(spark: SparkSession, tables_dir: str) -> Decoded:
@@ -403,3 +404,37 @@ def ledger_staged_upsert(spark, tables_dir):
     conn = _loaded_ledger(spark, tables_dir, column_types=None)
     jdbc.staged_upsert("claim_ledger", ledger.winning_changes(_changes(spark, tables_dir)), conn)
     return _typed_ledger(jdbc.read_jdbc(spark, conn, "SELECT * FROM claim_ledger", jdbc.LEDGER_SCHEMA_OVERRIDE))
+
+
+# Streams (fed from the tables through a landing folder, run to the end, restarted once)
+
+def _stream_dirs(spark, name):
+    base = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(base, "landing"), os.path.join(base, "out"), os.path.join(base, "checkpoint")
+
+
+def x12_stream_ingest(spark, tables_dir):
+    inbound = read_inbound(spark, tables_dir)
+    landing, out, ckpt = _stream_dirs(spark, "ingest")
+    stream_jobs.land(inbound, landing, "modified_at", 4)
+    for _ in range(2):
+        stream_jobs.ingest_stream(spark, landing, out, ckpt, inbound.schema, files_per_batch=2)
+    return stream_jobs.ingest_outcomes(spark, out)
+
+
+def stream_payer_daily_totals(spark, tables_dir):
+    inbound = read_inbound(spark, tables_dir)
+    landing, out, ckpt = _stream_dirs(spark, "totals")
+    stream_jobs.land(inbound, landing, "modified_at", 4)
+    for _ in range(2):
+        stream_jobs.payer_totals_stream(spark, landing, out, ckpt, inbound.schema, files_per_batch=2)
+    return stream_jobs.payer_totals(spark, out)
+
+
+def ledger_changes_stream_merge(spark, tables_dir):
+    changes = _changes(spark, tables_dir)
+    landing, out, ckpt = _stream_dirs(spark, "ledger")
+    stream_jobs.land(changes, landing, "change_id", 4)
+    for _ in range(2):
+        stream_jobs.ledger_merge_stream(spark, landing, out, ckpt, changes.schema, files_per_batch=2)
+    return stream_jobs.merged_ledger(spark, _ledger(spark, tables_dir), out)

@@ -71,6 +71,12 @@ class Decoded:
     def sound_transactions(self) -> DataFrame:
         return transactions(self.sound)
 
+    def release(self) -> None:
+        """Drop the kept copies of the labelled and sound segments."""
+        for name in ("labelled", "sound"):
+            if name in self.__dict__ and self.reuse == "persist":
+                self.__dict__[name].unpersist()
+
     def sound_of_guide(self, prefix: str) -> DataFrame:
         from pyspark.sql import functions as F
         return self.sound.where(F.col("guide").startswith(prefix))
