@@ -20,9 +20,11 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "claimframes",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
     builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
