@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimframes.operators import decode, envelopes, json_docs
+from claimframes.operators import decode, envelopes, json_docs, loops
 from claimframes.plans import (acks, analytics, claims, common, episodes, fees, ledger, remits, reports, reviews,
                                risk)
 from claimframes.plans.decoded import Decoded
@@ -70,6 +70,17 @@ def x12_envelope_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _d(spark, tables_dir).faults
 
 
+def x12_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = _d(spark, tables_dir)
+    return loops.assign_loops(d.labelled, d.hl).select(
+        "path", "seg_pos", "seg_id", "txn_set", "st_pos", "loop_id", "loop_pos", "parent_loop_id", "parent_loop_pos")
+
+
+def x12_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = _d(spark, tables_dir)
+    return loops.nest(loops.assign_loops(d.labelled, d.hl))
+
+
 # Typed tables
 
 def parties(spark, tables_dir):
