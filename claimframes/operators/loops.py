@@ -55,7 +55,8 @@ def _triggers(s: DataFrame, hl: DataFrame) -> DataFrame:
     seg = c("seg_id")
     tree = hl.select("path", c("hl_pos").alias("seg_pos"), c("parent_pos").alias("hl_parent"),
                      c("depth").alias("hl_depth"))
-    t = s.where(c("st_pos").isNotNull()).join(tree, ["path", "seg_pos"], "left")
+    here = hl.select("path", "hl_pos", c("depth").alias("cur_depth"))
+    t = s.where(c("st_pos").isNotNull()).join(tree, ["path", "seg_pos"], "left").join(here, ["path", "hl_pos"], "left")
     n837, n835, n277, n278 = (c("txn_set") == x for x in ("837", "835", "277", "278"))
     in_claim, in_line = c("clm_pos").isNotNull(), c("lx_pos").isNotNull()
     after_sbr = in_claim & ~in_line & (c("last_sbr") > c("clm_pos"))
@@ -92,6 +93,9 @@ def _triggers(s: DataFrame, hl: DataFrame) -> DataFrame:
             _pick([(level == k, v) for k, v in hl277.items()]), F.lit("")))),
         (n277 & (seg == "SVC") & (level == "PT"), "SVC-2220D"),
         (n278 & (seg == "HL"), F.concat(F.lit("HL-1000"), F.coalesce(_letter(c("hl_depth")), F.lit("")))),
+        # 278 names the NM1 loop under a level by that level's depth letter.
+        (n278 & (seg == "NM1") & c("hl_pos").isNotNull(),
+         F.concat(F.lit("NM1-1100"), F.coalesce(_letter(c("cur_depth")), F.lit("")))),
     ])
     parent = _pick([
         (seg == "HL", c("hl_parent")),
@@ -101,7 +105,7 @@ def _triggers(s: DataFrame, hl: DataFrame) -> DataFrame:
         (n837 & (seg == "NM1") & after_sbr, c("last_sbr")),
         (n837 & (seg == "NM1") & in_line, c("lx_pos")),
         (n837 & (seg == "NM1") & in_claim, c("clm_pos")),
-        ((n837 | n277) & (seg == "NM1"), c("hl_pos")),
+        (seg == "NM1", c("hl_pos")),
         (n277 & (seg == "TRN"), c("hl_pos")),
         (n277 & (seg == "SVC"), F.when(c("last_trn") > c("hl_pos"), c("last_trn")).otherwise(c("hl_pos"))),
         (n835 & (seg == "CLP"), F.when(c("last_lx") > c("st_pos"), c("last_lx"))),
@@ -119,7 +123,6 @@ def assign_loops(labelled: DataFrame, hl: DataFrame) -> DataFrame:
     """
     s = labelled
     trig = _triggers(s, hl)
-    # 278 names NM1 loops by the depth of their HL level.
     s = s.join(trig.select("path", "seg_pos", "trigger_loop", "trigger_parent"), ["path", "seg_pos"], "left")
     order = Window.partitionBy("path").orderBy("seg_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opened = F.last(F.when(c("trigger_loop").isNotNull(),
@@ -130,21 +133,12 @@ def assign_loops(labelled: DataFrame, hl: DataFrame) -> DataFrame:
     loop_id = F.when(~in_txn, F.lit(None)).when(txn_level, F.lit("transaction")).otherwise(c("_open.id"))
     loop_pos = F.when(~in_txn, F.lit(None)).when(txn_level, c("st_pos")).otherwise(c("_open.pos"))
     out = s.select("path", "seg_pos", "seg_id", "elements", "comp_sep", "txn_set", "st_pos", "isa_pos", "gs_pos",
-                   "hl_pos", loop_id.alias("loop_id"), loop_pos.cast("int").alias("loop_pos"))
-    nm1_278 = (c("txn_set") == "278") & (c("seg_id") == "NM1") & (c("loop_pos") == c("seg_pos"))
-    parents = trig.where(c("trigger_loop").isNotNull()).select(
-        "path", c("seg_pos").alias("loop_pos"), c("trigger_parent").alias("parent_loop_pos"))
-    parent_ids = trig.where(c("trigger_loop").isNotNull()).select(
-        "path", c("seg_pos").alias("parent_loop_pos"), c("trigger_loop").alias("parent_loop_id"))
+                   loop_id.alias("loop_id"), loop_pos.cast("int").alias("loop_pos"))
+    opened_loops = trig.where(c("trigger_loop").isNotNull())
+    parents = opened_loops.select("path", c("seg_pos").alias("loop_pos"), c("trigger_parent").alias("parent_loop_pos"))
+    parent_ids = opened_loops.select("path", c("seg_pos").alias("parent_loop_pos"),
+                                     c("trigger_loop").alias("parent_loop_id"))
     out = out.join(parents, ["path", "loop_pos"], "left").join(parent_ids, ["path", "parent_loop_pos"], "left")
-    # An NM1 directly under a 278 HL level is loop 1100 of that level's letter.
-    hl278 = trig.where((c("txn_set") == "278") & c("hl_depth").isNotNull()).select(
-        "path", c("seg_pos").alias("hl_pos"), _letter(c("hl_depth")).alias("_l"))
-    out = out.join(hl278, ["path", "hl_pos"], "left")
-    out = out.withColumn("loop_id", F.when(nm1_278, F.concat(F.lit("NM1-1100"), c("_l"))).otherwise(c("loop_id"))) \
-        .withColumn("parent_loop_pos", F.when(nm1_278, c("hl_pos")).otherwise(c("parent_loop_pos"))) \
-        .withColumn("parent_loop_id", F.when(nm1_278, F.concat(F.lit("HL-1000"), c("_l")))
-                    .otherwise(c("parent_loop_id")))
     return out.select("path", "seg_pos", "seg_id", "elements", "comp_sep", "txn_set", "isa_pos", "gs_pos", "st_pos",
                       "loop_id", "loop_pos", c("parent_loop_id"), c("parent_loop_pos").cast("int").alias("parent_loop_pos"))
 
