@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimframes.operators import decode, envelopes, json_docs, loops
-from claimframes.plans import (acks, analytics, claims, common, episodes, fees, ledger, remits, reports, reviews,
-                               risk)
+from claimframes.plans import (acks, analytics, claims, common, convert, episodes, fees, ledger, remits, reports,
+                               reviews, risk, warehouse)
 from claimframes.plans.decoded import Decoded
 from claimframes.session import checkpoint_dir
 from claimframes.sources import excel, jdbc
@@ -81,6 +81,20 @@ def x12_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loops.nest(loops.assign_loops(d.labelled, d.hl))
 
 
+def _output_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's written output, under the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def convert_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return convert.convert_and_quarantine(_d(spark, tables_dir), _output_dir(spark, "converted"))
+
+
+def edi_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = Decoded.from_tables(spark, tables_dir, reuse="checkpoint")
+    return warehouse.edi_to_tables(d, _output_dir(spark, "tables"))
+
+
 # Typed tables
 
 def parties(spark, tables_dir):
@@ -354,7 +368,7 @@ def excel_read_workbooks(spark, tables_dir):
 
 
 def excel_write_workbooks(spark, tables_dir):
-    out_dir = os.path.join(checkpoint_dir(spark), f"workbooks-{uuid.uuid4().hex}")
+    out_dir = _output_dir(spark, "workbooks")
     manifest = excel.write_excel(_ledger(spark, tables_dir), out_dir, "payer_id", "Postings")
     return manifest.withColumnRenamed("group_value", "payer_id")
 
@@ -420,7 +434,7 @@ def ledger_staged_upsert(spark, tables_dir):
 # Streams (fed from the tables through a landing folder, run to the end, restarted once)
 
 def _stream_dirs(spark, name):
-    base = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    base = _output_dir(spark, name)
     return os.path.join(base, "landing"), os.path.join(base, "out"), os.path.join(base, "checkpoint")
 
 
