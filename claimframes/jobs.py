@@ -17,7 +17,7 @@ from claimframes.operators import decode, envelopes, json_docs, loops
 from claimframes.plans import (acks, analytics, claims, common, convert, episodes, fees, ledger, remits, reports,
                                reviews, risk, warehouse)
 from claimframes.plans.decoded import Decoded
-from claimframes.session import checkpoint_dir
+from claimframes.session import checkpoint_dir, mounted_path
 from claimframes.sources import excel, jdbc
 from claimframes.sources.tables import read_inbound, read_table
 from claimframes.streaming import jobs as stream_jobs
@@ -387,11 +387,9 @@ QUERY_INSTANCE = ("SELECT ledger_id, claim_id, payer_id, paid_amount, paid_date
 def _database(spark):
     """A fresh embedded database; it lives in the driver's JVM, so it serves local-mode sessions only."""
     folder = checkpoint_dir(spark)
-    if folder.startswith("file:"):
-        folder = folder[len("file:"):]
-    if "://" in folder or not spark.sparkContext.master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError("the embedded claims database needs a local-mode session; pass a Connection instead")
-    return jdbc.Connection.derby(os.path.join(folder, f"derby-{uuid.uuid4().hex}", "claims"))
+    return jdbc.Connection.derby(os.path.join(mounted_path(folder), f"derby-{uuid.uuid4().hex}", "claims"))
 
 
 def _loaded_ledger(spark, tables_dir, column_types=jdbc.LEDGER_COLUMN_TYPES):

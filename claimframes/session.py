@@ -54,6 +54,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def mounted_path(uri: str) -> str:
+    """A folder URI as a path Python code on executors can open (file: URIs only).
+
+    Workbooks are written by plain file I/O inside tasks, so their folder must be a
+    filesystem mounted on every executor; object-store URIs are refused up front rather
+    than written as odd local folders named after the scheme.
+    """
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    if "://" in uri or ":" in uri.split("/", 1)[0]:
+        raise ValueError(f"{uri} is not a mounted filesystem path; give a folder shared by all executors")
+    return uri
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the checkpoint folder and continue from the written copy.
 
