@@ -231,6 +231,10 @@ def claim_remit_match(spark, tables_dir):
     return analytics.claim_remit_match(_d(spark, tables_dir))
 
 
+def unmatched_remittances(spark, tables_dir):
+    return analytics.unmatched_remittances(_d(spark, tables_dir))
+
+
 def claim_status_history(spark, tables_dir):
     return analytics.claim_status_history(_d(spark, tables_dir))
 

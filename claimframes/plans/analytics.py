@@ -107,6 +107,27 @@ def claim_remit_match(d: Decoded) -> DataFrame:
                       "last_payment_date", outcome.alias("outcome"))
 
 
+def unmatched_remittances(d: Decoded) -> DataFrame:
+    """Remittance claims that answer no submitted claim: the reverse side of the claim match.
+
+    A remittance claim matches when some submitted claim has its claim id and its payee
+    NPI as billing NPI. The submitted side is reduced to its distinct keys before the
+    anti join, so a key repeated on many claims is still one row on that side. Remittances
+    without a claim id or payee NPI cannot match and are reported with that reason.
+    """
+    submitted = claims.all_claims(d).where(c("claim_id").isNotNull() & c("billing_npi").isNotNull()) \
+        .select("claim_id", c("billing_npi").alias("payee_npi")).distinct()
+    r = remits.remits_with_payment(d)
+    keyed = r.where(c("claim_id").isNotNull() & c("payee_npi").isNotNull())
+    unanswered = keyed.join(submitted, ["claim_id", "payee_npi"], "left_anti") \
+        .withColumn("reason", F.lit("no submitted claim"))
+    keyless = r.where(c("claim_id").isNull() | c("payee_npi").isNull()) \
+        .withColumn("reason", F.when(c("claim_id").isNull(), F.lit("no claim id")).otherwise(F.lit("no payee NPI")))
+    return unanswered.unionByName(keyless).select(
+        "path", "clp_pos", "claim_id", "payer_id", "payee_npi", "status", "charge", "paid", "payment_date",
+        "reason")
+
+
 def claim_status_history(d: Decoded) -> DataFrame:
     """Each claim's events (submitted, acknowledged, adjudicated) numbered in order."""
     txn = d.sound_transactions.select("path", "st_pos", "bht_date")
