@@ -235,6 +235,10 @@ def unmatched_remittances(spark, tables_dir):
     return analytics.unmatched_remittances(_d(spark, tables_dir))
 
 
+def adjustment_reason_trend(spark, tables_dir):
+    return analytics.adjustment_reason_trend(_d(spark, tables_dir))
+
+
 def claim_status_history(spark, tables_dir):
     return analytics.claim_status_history(_d(spark, tables_dir))
 

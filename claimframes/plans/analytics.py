@@ -73,6 +73,22 @@ def _adjustments_with_payer(d: Decoded) -> DataFrame:
     return remits.adjustments(d, keep=("st_pos",)).join(pay, ["path", "st_pos"], "left")
 
 
+def adjustment_reason_trend(d: Decoded) -> DataFrame:
+    """Monthly adjustment totals per payer, group code and reason code, by payment month.
+
+    Following one reason code month by month shows a payer's denial reasons shifting. Each
+    adjustment takes the payment date of its remittance; the sums are partial per task
+    before the one shuffle on the report keys.
+    """
+    pay = remits.payments(d).select("path", "st_pos", "payer_id", "payment_date")
+    adj = remits.adjustments(d, keep=("st_pos",)).join(pay, ["path", "st_pos"], "left")
+    out = adj.groupBy("payer_id", _month("payment_date").alias("month"), "group_code", "reason_code").agg(
+        F.sum("amount").cast(AMOUNT).alias("total_amount"), F.count(F.lit(1)).alias("n_adjustments"),
+        F.count_distinct("path", "clp_pos").alias("n_claims"))
+    return out.select("payer_id", "month", "group_code", "reason_code", "total_amount", "n_adjustments",
+                      "n_claims")
+
+
 def adjustment_rollup(d: Decoded) -> DataFrame:
     """Adjustment totals by payer, group and reason, with subtotals and a grand total."""
     adj = _adjustments_with_payer(d).withColumn("claim_key", F.struct("path", "clp_pos"))

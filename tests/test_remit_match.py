@@ -23,3 +23,23 @@ def test_unmatched_remittances_equal_brute_force(spark, data_dir):
     matched = analytics.claim_remit_match(d).where("outcome != 'unmatched'").count()
     assert matched == 0 or len(want) < remits.remits_with_payment(d).count()
     d.release()
+
+
+def test_adjustment_reason_trend_equals_brute_force(spark, data_dir):
+    d = Decoded.from_tables(spark, os.path.join(data_dir, "sf0.001"))
+    pay = {(r["path"], r["st_pos"]): (r["payer_id"], r["payment_date"]) for r in remits.payments(d).collect()}
+    want = {}
+    for r in remits.adjustments(d, keep=("st_pos",)).collect():
+        payer, date = pay.get((r["path"], r["st_pos"]), (None, None))
+        month = date.replace(day=1) if date is not None else None
+        key = (payer, month, r["group_code"], r["reason_code"])
+        total, n, claims_seen = want.get(key, (0, 0, set()))
+        claims_seen.add((r["path"], r["clp_pos"]))
+        want[key] = (total + (r["amount"] or 0), n + 1, claims_seen)
+    want = {k: (t, n, len(s)) for k, (t, n, s) in want.items()}
+    rows = analytics.adjustment_reason_trend(d).collect()
+    got = {(r["payer_id"], r["month"], r["group_code"], r["reason_code"]):
+           (r["total_amount"], r["n_adjustments"], r["n_claims"]) for r in rows}
+    assert len(rows) == len(got)
+    assert got == want
+    d.release()
