@@ -123,6 +123,24 @@ def claim_remit_match(d: Decoded) -> DataFrame:
                       "last_payment_date", outcome.alias("outcome"))
 
 
+def provider_denial_rate(d: Decoded) -> DataFrame:
+    """Per billing provider: submitted claims, those remitted, those denied, and the denied charge.
+
+    Built on the claim match, so a claim counts as denied when every remittance that
+    answers it denies it, and claims without a remittance stay out of the rate.
+    """
+    m = claim_remit_match(d)
+    remitted = c("outcome") != "unmatched"
+    denied = c("outcome") == "denied"
+    out = m.groupBy("billing_npi").agg(
+        F.count(F.lit(1)).alias("n_submitted"), F.count_if(remitted).alias("n_remitted"),
+        F.count_if(denied).alias("n_denied"),
+        F.coalesce(F.sum(F.when(denied, c("charge"))), _zero()).cast(AMOUNT).alias("denied_charge"))
+    rate = F.when(c("n_remitted") > 0, c("n_denied") / c("n_remitted")).cast("double")
+    return out.select("billing_npi", "n_submitted", "n_remitted", "n_denied", rate.alias("denial_rate"),
+                      "denied_charge")
+
+
 def unmatched_remittances(d: Decoded) -> DataFrame:
     """Remittance claims that answer no submitted claim: the reverse side of the claim match.
 

@@ -43,3 +43,19 @@ def test_adjustment_reason_trend_equals_brute_force(spark, data_dir):
     assert len(rows) == len(got)
     assert got == want
     d.release()
+
+
+def test_provider_denial_rate_equals_brute_force(spark, data_dir):
+    d = Decoded.from_tables(spark, os.path.join(data_dir, "sf0.001"))
+    want = {}
+    for r in analytics.claim_remit_match(d).collect():
+        n, rem, den, charge = want.get(r["billing_npi"], (0, 0, 0, 0))
+        is_denied = r["outcome"] == "denied"
+        want[r["billing_npi"]] = (n + 1, rem + (r["outcome"] != "unmatched"), den + is_denied,
+                                  charge + ((r["charge"] or 0) if is_denied else 0))
+    rows = analytics.provider_denial_rate(d).collect()
+    got = {r["billing_npi"]: (r["n_submitted"], r["n_remitted"], r["n_denied"], r["denied_charge"]) for r in rows}
+    assert got == want
+    for r in rows:
+        assert r["denial_rate"] == (r["n_denied"] / r["n_remitted"] if r["n_remitted"] else None)
+    d.release()
