@@ -235,6 +235,10 @@ def unmatched_remittances(spark, tables_dir):
     return analytics.unmatched_remittances(_d(spark, tables_dir))
 
 
+def ack_rejection_reasons(spark, tables_dir):
+    return analytics.ack_rejection_reasons(_d(spark, tables_dir))
+
+
 def provider_denial_rate(spark, tables_dir):
     return analytics.provider_denial_rate(_d(spark, tables_dir))
 

@@ -141,6 +141,28 @@ def provider_denial_rate(d: Decoded) -> DataFrame:
                       "denied_charge")
 
 
+# Claim status categories that mean the claim was rejected at acknowledgment: returned as
+# unprocessable, rejected for missing information, for invalid information, and for a
+# relational field in error.
+REJECTED_CATEGORIES = ("A3", "A6", "A7", "A8")
+
+
+def ack_rejection_reasons(d: Decoded) -> DataFrame:
+    """Claims rejected in claim acknowledgments, per trading partner, week, category and code.
+
+    The partner is the one the acknowledgment file was received from; the week is the
+    Monday of the status date. Counts are partial per task before the shuffle on the
+    report keys, so a partner sending most of the files does not gather its rows.
+    """
+    rejected = acks.ack_claims(d).where(c("status_category").isin(*REJECTED_CATEGORIES))
+    partner = d.inbound.select("path", "partner_id")
+    out = rejected.join(partner, "path", "left").groupBy(
+        "partner_id", F.date_trunc("week", c("status_date")).cast("date").alias("week"),
+        "status_category", "status_code").agg(
+        F.count(F.lit(1)).alias("n_rejected"), _money_sum("charge").alias("rejected_charge"))
+    return out.select("partner_id", "week", "status_category", "status_code", "n_rejected", "rejected_charge")
+
+
 def unmatched_remittances(d: Decoded) -> DataFrame:
     """Remittance claims that answer no submitted claim: the reverse side of the claim match.
 

@@ -59,3 +59,27 @@ def test_provider_denial_rate_equals_brute_force(spark, data_dir):
     for r in rows:
         assert r["denial_rate"] == (r["n_denied"] / r["n_remitted"] if r["n_remitted"] else None)
     d.release()
+
+
+def test_ack_rejection_reasons_equal_brute_force(spark, data_dir):
+    import datetime
+
+    from claimframes.plans import acks
+
+    d = Decoded.from_tables(spark, os.path.join(data_dir, "sf0.001"))
+    partner = {r["path"]: r["partner_id"] for r in d.inbound.select("path", "partner_id").collect()}
+    want = {}
+    for r in acks.ack_claims(d).collect():
+        if r["status_category"] not in analytics.REJECTED_CATEGORIES:
+            continue
+        date = r["status_date"]
+        week = date - datetime.timedelta(days=date.weekday()) if date is not None else None
+        key = (partner.get(r["path"]), week, r["status_category"], r["status_code"])
+        n, charge = want.get(key, (0, 0))
+        want[key] = (n + 1, charge + (r["charge"] or 0))
+    rows = analytics.ack_rejection_reasons(d).collect()
+    got = {(r["partner_id"], r["week"], r["status_category"], r["status_code"]): (r["n_rejected"], r["rejected_charge"])
+           for r in rows}
+    assert len(rows) == len(got)
+    assert got == want
+    d.release()
