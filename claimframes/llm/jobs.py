@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimframes.llm import bpe_stream, decontaminate, language as languages, line_dedup, near_dedup, token_counts, token_store, top_k
+from claimframes.llm import repeated_spans as spans
 from claimframes.llm import toxicity as toxic_texts
 from claimframes.llm.shared import tokenizer_file
 
@@ -76,3 +77,9 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxic_texts.fit(documents, labels.where(~_folded(3, 1)))
     scored = documents.select("doc_id", _folded(3, 1).alias("held_out"), toxic_texts.score(F.col("text"), model, documents).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove what smaller doc_ids already say in 50 bytes or more, and give a digest of what each document keeps."""
+    kept = spans.drop_repeated_spans(_documents(spark, tables_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
