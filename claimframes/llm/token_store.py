@@ -18,9 +18,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimframes.llm.bpe_stream import byte_signs
 from claimframes.llm.pretokens import WordEncoder
 from claimframes.llm.shared import new_folder, written
 from claimframes.session import ship_package
@@ -51,8 +52,16 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    specials = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
-    return WordEncoder(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)), specials)
+    model, signs = tokenizer.model, {b: sign for sign, b in byte_signs().items()}
+    specials = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+
+    def encoded(words: list[str]) -> Iterator[list[int]]:
+        # The words are split already, so each goes straight to the merges.
+        for word in words:
+            spelled = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(signs)
+            yield [specials[word]] if word in specials else [token.id for token in model.tokenize(spelled)]
+
+    return WordEncoder(encoded, tuple(specials))
 
 
 def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> None:
@@ -61,23 +70,26 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
     A null or empty text has the end id alone. Rows with the same doc_id are all kept, next to
     each other; a null doc_id comes first. Other columns are ignored.
     """
+    from tokenizers import Tokenizer
+
     spark = documents.sparkSession
     ship_package(spark)
     vocabulary = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    kind = "<u2" if max(end_id + 1, Tokenizer.from_file(tokenizer_file).get_vocab_size()) <= 1 << 16 else "<u4"
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary.value)
         for texts in batches:
             ids, sizes = encoder.ids([t or "" for t in texts.to_pylist()])
-            ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
+            ids = np.insert(ids, np.cumsum(sizes), end_id).astype(kind)
             yield pa.array([x.tobytes() for x in np.split(ids, np.cumsum(sizes + 1)[:-1])], pa.binary())
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                new = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(counts))
+                new = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(counts))
                 new[:len(counts)] += counts
                 counts = new
         used = np.flatnonzero(counts)
@@ -95,8 +107,8 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = 0
         for batch in batches:
-            sizes = pa.compute.binary_length(batch["ids"]).to_numpy() // 4
-            pairs = [pack(ranks.value[np.frombuffer(ids.as_buffer(), "<u4")]) for ids in batch["ids"]]
+            sizes = pa.compute.binary_length(batch["ids"]).to_numpy() // np.dtype(kind).itemsize
+            pairs = [pack(ranks.value[np.frombuffer(ids.as_buffer(), kind)]) for ids in batch["ids"]]
             ends = at + np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["shard"], pa.array(ends - sizes), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in zip(*pairs))], ["doc_id", "shard", "at", "n", "control", "data"])
             at = int(ends[-1]) if len(ends) else at
@@ -110,21 +122,21 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a store: doc_id, start (ids of all documents before it), n, and ids as 32-bit integers, least byte first."""
     ship_package(spark)
     ranking = spark.read.parquet(f"{folder}/ranking").orderBy("rank")
-    token_ids = spark.sparkContext.broadcast(np.array([row.token_id for row in ranking.collect()], "<u4"))
+    documents = spark.read.parquet(f"{folder}/documents")
+    # A number for each rank and for each file.
+    sizes = {row.shard: row.size for row in documents.groupBy("shard").agg(F.sum("n").alias("size")).collect()}
+    before = dict(zip(sorted(sizes), np.cumsum([0, *(sizes[shard] for shard in sorted(sizes))]).tolist()))
+    told = spark.sparkContext.broadcast((np.array([row.token_id for row in ranking.collect()], "<u4"), before))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_ids, before = told.value
         for batch in batches:
-            n, control, data = (batch[name].to_pylist() for name in ("n", "control", "data"))
-            ids = [token_ids.value[unpack(*row)].tobytes() for row in zip(n, control, data)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["shard"], batch["at"], batch["n"], pa.array(ids, pa.binary())], ["doc_id", "shard", "at", "n", "ids"])
+            shard, at, n, control, data = (batch[name].to_pylist() for name in ("shard", "at", "n", "control", "data"))
+            ids = [token_ids[unpack(*row)].tobytes() for row in zip(n, control, data)]
+            starts = [before[i] + j for i, j in zip(shard, at)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(starts, pa.int64()), batch["n"], pa.array(ids, pa.binary())], ["doc_id", "start", "n", "ids"])
 
-    documents = spark.read.parquet(f"{folder}/documents")
-    # One row for each shard, so the window without a key stays small.
-    sizes = documents.groupBy("shard").agg(F.sum("n").alias("size"))
-    before = F.coalesce(F.sum("size").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = sizes.select("shard", before.alias("before"))
-    rows = documents.mapInArrow(decoded, "doc_id long, shard int, at long, n long, ids binary")
-    return rows.join(starts, "shard").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n", "ids")
+    return documents.mapInArrow(decoded, "doc_id long, start long, n long, ids binary")
 
 
 def stored(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
