@@ -7,6 +7,7 @@ as toxic as its worst passage. Vectors and softmax are trained together.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -76,28 +77,38 @@ class Model:
         return [memo[word] for word in words]
 
 
-def train(texts: list[str], toxic: np.ndarray, turns: int = 80, rate: float = 0.05) -> Model:
+def train(texts: list[str], toxic: np.ndarray, turns: int = 60, rate: float = 0.05) -> Model:
     """Fit vectors and softmax together by gradient steps over all texts.
 
     Each turn learns from the passage of each text that looks worst so far,
     so what marks a toxic text is found without marked passages. Both labels weigh the same.
     Slots that fewer than COMMON texts hold keep no vector: they would only learn those texts.
     """
-    words, which, counts = words_of(texts)
-    slots = [pieces(w) for w in words]
-    if not words:
+    index: dict[str, int] = {}
+    which, counts = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
+    for where, held in batches(texts, 1 << 19):
+        words, own, n = words_of(held)
+        which.append(np.array([index.setdefault(word, len(index)) for word in words], np.int32)[own])
+        np.add.at(counts, where, n)
+    words, which = list(index), np.concatenate(which)
+    if not len(which):
         return Model(np.zeros(SLOTS), 0.0)
-    sizes = np.array([len(s) for s in slots], np.int64)
-    flat, first = np.array([x for s in slots for x in s], np.int64), np.cumsum(sizes) - sizes
-    text, word = np.divmod(np.unique(np.repeat(np.arange(len(texts)), counts) * (len(words) + 1) + which), len(words) + 1)
-    held = np.unique(np.repeat(text, sizes[word]) * SLOTS + flat[ragged(first[word], sizes[word])])
-    common = np.bincount(held % SLOTS, minlength=SLOTS) >= min(COMMON, len(texts) // 8)
+    flat, sizes = array("i"), np.zeros(len(words), np.int64)
+    for i, word in enumerate(words):
+        flat.extend(slots := pieces(word))
+        sizes[i] = len(slots)
+    flat, first = np.array(flat), np.cumsum(sizes) - sizes
+    holders = np.zeros(SLOTS, np.int64)
+    for own in np.split(which, np.cumsum(counts)[:-1]):
+        word = np.unique(own)
+        holders[np.unique(flat[ragged(first[word], sizes[word])])] += 1
+    common = holders >= min(COMMON, len(texts) // 8)
 
     begins, ends, owner = [], [], []
     for text, (b, n) in enumerate(zip(np.cumsum(counts), counts)):
-        begins.append(np.arange(b - n, max(b - PASSAGE, b - n) + 1) if n else np.empty(0, np.int64))
-        ends.append(np.minimum(begins[-1] + PASSAGE, b))
-        owner.append(np.full(len(begins[-1]), text))
+        begins.append(np.arange(b - n, max(b - PASSAGE, b - n) + 1 if n else b, dtype=np.int32))
+        ends.append(np.minimum(begins[-1] + PASSAGE, b).astype(np.int32))
+        owner.append(np.full(len(begins[-1]), text, np.int32))
     begins, ends, owner = map(np.concatenate, (begins, ends, owner))
     texts_from = np.flatnonzero(np.diff(owner, prepend=-1))
     each = np.diff(np.append(texts_from, len(owner)))
@@ -107,9 +118,8 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 80, rate: float = 0.
     chance = np.random.default_rng(0)
     vectors, layer, bias = chance.normal(0, 0.1, (SLOTS, WIDTH)) * common[:, None], chance.normal(0, 0.1, (WIDTH, 2)), np.zeros(2)
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (vectors, layer, bias)]
-    word_of_piece = np.repeat(np.arange(len(words)), sizes)
     for turn in range(1, turns + 1):
-        odds = np.bincount(word_of_piece, (vectors @ (layer[:, 1] - layer[:, 0]))[flat], len(words)) / sizes
+        odds = np.add.reduceat((vectors @ (layer[:, 1] - layer[:, 0]))[flat], first) / sizes
         margin = np.concatenate([[0], np.cumsum(odds[which])])
         margin = (margin[ends] - margin[begins]) / (ends - begins)
         worst = np.flatnonzero(margin == np.repeat(np.maximum.reduceat(margin, texts_from), each))
