@@ -98,11 +98,11 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 60, rate: float = 0.
         flat.extend(slots := pieces(word))
         sizes[i] = len(slots)
     flat, first = np.array(flat), np.cumsum(sizes) - sizes
-    holders = np.zeros(SLOTS, np.int64)
-    for own in np.split(which, np.cumsum(counts)[:-1]):
+    holders = np.zeros((2, SLOTS))
+    for own, mark in zip(np.split(which, np.cumsum(counts)[:-1]), toxic):
         word = np.unique(own)
-        holders[np.unique(flat[ragged(first[word], sizes[word])])] += 1
-    common = holders >= min(COMMON, len(texts) // 8)
+        holders[int(mark), np.unique(flat[ragged(first[word], sizes[word])])] += 1
+    common = holders.sum(0) >= min(COMMON, len(texts) // 8)
 
     begins, ends, owner = [], [], []
     for text, (b, n) in enumerate(zip(np.cumsum(counts), counts)):
@@ -117,6 +117,9 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 60, rate: float = 0.
 
     chance = np.random.default_rng(0)
     vectors, layer, bias = chance.normal(0, 0.1, (SLOTS, WIDTH)) * common[:, None], chance.normal(0, 0.1, (WIDTH, 2)), np.zeros(2)
+    # Vectors lean at first to the label whose texts hold the slot more often, so that the first passages chosen make sense.
+    clean, marked = np.log((holders + 1) / (np.bincount(toxic, minlength=2)[:, None] + 2))
+    vectors += ((marked - clean) * common)[:, None] * (layer[:, 1] - layer[:, 0]) / np.square(layer[:, 1] - layer[:, 0]).sum()
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (vectors, layer, bias)]
     for turn in range(1, turns + 1):
         odds = np.add.reduceat((vectors @ (layer[:, 1] - layer[:, 0]))[flat], first) / sizes
