@@ -129,7 +129,7 @@ def assign_loops(labelled: DataFrame, hl: DataFrame) -> DataFrame:
                            F.struct(c("seg_pos").alias("pos"), c("trigger_loop").alias("id"))), True).over(order)
     s = s.withColumn("_open", opened)
     in_txn = c("st_pos").isNotNull()
-    txn_level = c("seg_id").isin("ST", "SE") | c("_open").isNull() | (c("_open.pos") < c("st_pos"))
+    txn_level = c("seg_id").isin("ST", "SE", "PLB") | c("_open").isNull() | (c("_open.pos") < c("st_pos"))
     loop_id = F.when(~in_txn, F.lit(None)).when(txn_level, F.lit("transaction")).otherwise(c("_open.id"))
     loop_pos = F.when(~in_txn, F.lit(None)).when(txn_level, c("st_pos")).otherwise(c("_open.pos"))
     out = s.select("path", "seg_pos", "seg_id", "elements", "comp_sep", "txn_set", "st_pos", "isa_pos", "gs_pos",

@@ -47,12 +47,12 @@ def _edges(d: Decoded) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def claim_episodes(d: Decoded, max_rounds: int = 100) -> DataFrame:
+def claim_episodes(d: Decoded) -> DataFrame:
     """One row per claim or payment with its episode (smallest member) and episode size."""
     nodes, edges = _edges(d)
     edges = cut_lineage(edges)
     labels = cut_lineage(nodes.select("path", "seg_pos", F.struct("path", "seg_pos").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, ["path", "seg_pos"]).groupBy("key").agg(F.min("label").alias("kl"))
         offered = edges.join(key_label, "key").groupBy("path", "seg_pos").agg(F.min("kl").alias("offer"))
         updated = labels.join(offered, ["path", "seg_pos"], "left").select(
@@ -63,8 +63,6 @@ def claim_episodes(d: Decoded, max_rounds: int = 100) -> DataFrame:
             labels = updated.drop("changed")
             break
         labels = updated.drop("changed")
-    else:
-        raise RuntimeError("episode labels did not settle")
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("episode_size"))
     out = nodes.join(labels, ["path", "seg_pos"]).join(sized, "label")
     return out.select("path", c("seg_pos").cast("int").alias("seg_pos"), "kind",

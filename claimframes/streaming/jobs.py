@@ -95,7 +95,8 @@ def payer_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str, che
     _run(_source(spark, landing_dir, schema, files_per_batch).writeStream.foreachBatch(decode),
          os.path.join(checkpoint, "decode"))
     rows_schema = "payer_id string, payment_date date, amount decimal(18,2), n_claims bigint, paid decimal(18,2)"
-    if not os.path.isdir(rows_dir.replace("file:", "")):
+    rows_path = spark._jvm.org.apache.hadoop.fs.Path(rows_dir)
+    if not rows_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(rows_path):
         return
     totals = spark.readStream.schema(rows_schema).parquet(rows_dir).groupBy("payer_id", "payment_date").agg(
         F.count(F.lit(1)).alias("n_payments"), F.sum("amount").alias("total_payment"),
