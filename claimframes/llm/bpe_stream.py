@@ -20,6 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from claimframes.llm.pretokens import WordEncoder
+from claimframes.llm.shared import portions
 from claimframes.session import ship_package
 
 DECODE_STEP = 1 << 16
@@ -157,7 +158,7 @@ def encode(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _merges(vocabulary.value)[1]
-        for texts in batches:
+        for texts in portions(batches):
             ids, sizes = encoder.ids([t or "" for t in texts.to_pylist()])
             yield pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids.view(np.int32))
 
@@ -172,7 +173,7 @@ def decode(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merges = _merges(vocabulary.value)[0]
-        for rows in batches:
+        for rows in portions(batches):
             flat, ends = rows.flatten().to_numpy(zero_copy_only=False), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
             yield pa.array(["".join(merges.decode(flat[a:b])) for a, b in zip([0, *ends[:-1]], ends)], pa.string())
 

@@ -1,14 +1,20 @@
-"""Intermediate tables in the folder that all executors share, and the tokenizer files."""
+"""Intermediate tables in the folder that all executors share, Arrow batches in portions, and the tokenizer files."""
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 
 from claimframes.session import checkpoint_dir
 
+PORTION = 4 << 20  # bytes of text, or list elements
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared checkpoint folder that nothing uses yet."""
@@ -22,6 +28,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def portions(batches: Iterator[pa.Array | pa.RecordBatch], column: str | None = None) -> Iterator[pa.Array | pa.RecordBatch]:
+    """The same rows in slices of at most PORTION each, so that long texts do not pile up in memory; a larger row comes alone.
+
+    `column` names the texts or lists of a record batch.
+    """
+    for rows in batches:
+        values = rows if column is None else rows[column]
+        measure = pa.compute.list_value_length if pa.types.is_list(values.type) else pa.compute.binary_length
+        ends = np.cumsum(measure(values).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        begin = 0
+        while begin < len(rows):
+            done = int(ends[begin - 1]) if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, done + PORTION, "right")))
+            yield rows.slice(begin, end - begin)
+            begin = end
+
+
 def tokenizer_file(name: str) -> str:
     """A file of the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
