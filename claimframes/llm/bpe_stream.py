@@ -132,18 +132,19 @@ class Merges:
             else:
                 yield list(self.stream([raw]))
 
-    def decode(self, ids: np.ndarray) -> Iterator[str]:
-        """The text of the ids in pieces; a character cut between two steps comes whole with the later one."""
-        machine = codecs.getincrementaldecoder("utf-8")("replace")
-        for at in range(0, len(ids), DECODE_STEP):
-            yield machine.decode(b"".join(map(self.spelled.__getitem__, ids[at:at + DECODE_STEP].tolist())))
-        yield machine.decode(b"", final=True)
+
+def text_pieces(ids: np.ndarray, spelled: dict[int, bytes]) -> Iterator[str]:
+    """The text of the ids in pieces; a character cut between two steps comes whole with the later one."""
+    machine = codecs.getincrementaldecoder("utf-8")("replace")
+    for at in range(0, len(ids), DECODE_STEP):
+        yield machine.decode(b"".join(map(spelled.__getitem__, ids[at:at + DECODE_STEP].tolist())))
+    yield machine.decode(b"", final=True)
 
 
 @lru_cache(1)
-def _merges(tokenizer_json: str) -> tuple[Merges, WordEncoder]:
+def _encoder(tokenizer_json: str) -> WordEncoder:
     merges = Merges(tokenizer_json)
-    return merges, WordEncoder(merges.encode_words, tuple(merges.specials))
+    return WordEncoder(merges.encode_words, tuple(merges.specials))
 
 
 def encode(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
@@ -157,7 +158,7 @@ def encode(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _merges(vocabulary.value)[1]
+        encoder = _encoder(vocabulary.value)
         for texts in portions(batches):
             ids, sizes = encoder.ids([t or "" for t in texts.to_pylist()])
             yield pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids.view(np.int32))
@@ -168,13 +169,13 @@ def encode(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
 def decode(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
     """The text of an array<int> column of token ids, special tokens included; null gives an empty text."""
     ship_package(spark)
-    vocabulary = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # Decoding needs the tokens' bytes alone, not the merge list.
+    spelled = spark.sparkContext.broadcast(Merges(Path(tokenizer_file).read_text(encoding="utf-8")).spelled)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merges = _merges(vocabulary.value)[0]
         for rows in portions(batches):
             flat, ends = rows.flatten().to_numpy(zero_copy_only=False), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
-            yield pa.array(["".join(merges.decode(flat[a:b])) for a, b in zip([0, *ends[:-1]], ends)], pa.string())
+            yield pa.array(["".join(text_pieces(flat[a:b], spelled.value)) for a, b in zip([0, *ends[:-1]], ends)], pa.string())
 
     return decoded(ids)

@@ -17,7 +17,7 @@ from itertools import repeat
 import numpy as np
 
 OTHER, LETTER, NUMBER, SPACE, BREAK = range(5)
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 # Between two ASCII letters a space always opens a new word, whatever surrounds them.
 SAFE_CUT = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
