@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimframes.llm.bag_minhash import mixed
 from claimframes.llm.pretokens import LETTER, cut, kinds_of
+from claimframes.llm.shared import portions
 from claimframes.session import ship_package
 
 SLOTS = 1 << 15
@@ -111,7 +112,7 @@ def follow_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int,
 def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts each slot occurs, one row for each slot and task."""
     counts = np.zeros(SLOTS, np.int64)
-    for batch in batches:
+    for batch in portions(batches, "text"):
         pending, last = np.zeros(SLOTS, bool), -1  # of a text that goes on in the next step
         for where, held in steps([t or "" for t in batch["text"].to_pylist()]):
             owner, slots = grams(held)
@@ -150,7 +151,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
     rows = [[], []]
 
     def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text"):
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
                 counts = np.zeros(SLOTS)
                 for _, held in steps([text]):
@@ -181,7 +182,7 @@ def predict(text: Column, model: Model | None, documents: DataFrame) -> Column:
     @F.arrow_udf("struct<lang:string,score:double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = told.value
-        for column in batches:
+        for column in portions(batches):
             texts = [t or "" for t in column.to_pylist()]
             lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if model and texts:

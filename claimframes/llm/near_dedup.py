@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from claimframes.llm.bag_minhash import mixed, signatures
 from claimframes.llm.pretokens import stretch_keys
-from claimframes.llm.shared import written
+from claimframes.llm.shared import portions, written
 from claimframes.operators.components import connected_components
 from claimframes.session import ship_package
 
@@ -67,7 +67,7 @@ def steps(texts: list[str]) -> Iterator[tuple[int, int]]:
 
 def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, `same` (equal for equal bags of runs) and a key for each band of the signature."""
-    for batch in batches:
+    for batch in portions(batches, "text"):
         texts = [t or "" for t in batch["text"].to_pylist()]
         for a, b in steps(texts):
             owner, keys, counts = shingles(texts[a:b])
@@ -86,7 +86,7 @@ def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def bagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id and its bag as a sorted set: the second occurrence of a run is an element of its own, and so on."""
-    for batch in batches:
+    for batch in portions(batches, "text"):
         texts = [t or "" for t in batch["text"].to_pylist()]
         for a, b in steps(texts):
             owner, keys, counts = shingles(texts[a:b])

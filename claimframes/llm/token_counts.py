@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimframes.llm.bpe_stream import Merges
 from claimframes.llm.pretokens import WordEncoder
+from claimframes.llm.shared import portions
 from claimframes.session import ship_package
 
 SECTION_BREAK = r"\n+"  # paragraphs
@@ -49,7 +50,7 @@ def count_section_tokens(documents: DataFrame, tokenizer_file: str, section_brea
     @F.arrow_udf("array<struct<section:int,begin:int,end:int,n_tokens:int>>")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, chars = _sizes(vocabulary.value)
-        for column in batches:
+        for column in portions(batches):
             texts = [t or "" for t in column.to_pylist()]
             ids, sizes = encoder.ids(texts)
             rows = []

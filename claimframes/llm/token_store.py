@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimframes.llm.bpe_stream import byte_signs
 from claimframes.llm.pretokens import WordEncoder
-from claimframes.llm.shared import new_folder, written
+from claimframes.llm.shared import new_folder, portions, written
 from claimframes.session import ship_package
 
 LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control in range(256)])
@@ -80,7 +80,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary.value)
-        for texts in batches:
+        for texts in portions(batches):
             ids, sizes = encoder.ids([t or "" for t in texts.to_pylist()])
             ids = np.insert(ids, np.cumsum(sizes), end_id).astype(kind)
             yield pa.array([x.tobytes() for x in np.split(ids, np.cumsum(sizes + 1)[:-1])], pa.binary())

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimframes.llm.pretokens import batches, ragged, split_words
+from claimframes.llm.shared import portions
 from claimframes.session import ship_package
 
 SLOTS = 1 << 16
@@ -170,8 +171,8 @@ def score(text: Column, model: Model, documents: DataFrame) -> Column:
     told = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+    def scored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in portions(columns):
             yield pa.array(told.value.scores([t or "" for t in texts.to_pylist()]), pa.float64())
 
     return scored(text)
