@@ -163,7 +163,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
     drawn = labelled.where(draw < F.element_at(share, F.col("lang"))).mapInArrow(valued, "lang string, slots array<int>, value array<float>")
     for i, row in enumerate(drawn.orderBy("lang", F.xxhash64("slots", "value")).toPandas().itertuples()):
         if len(row.slots):
-            rows[i % 5 == 0].append((row.slots, row.value.astype(float), languages.index(row.lang)))
+            rows[i % 5 == 0].append((np.array(row.slots), np.array(row.value, float), languages.index(row.lang)))
     model = Model(languages, rarity, follow_leader(rows[0] or rows[1], len(languages)))
     odds, own = np.array([v @ model.weights[s] for s, v, _ in rows[1]]).reshape(-1, len(languages)), [x[2] for x in rows[1]]
     if len(odds):
