@@ -23,8 +23,9 @@ from claimframes.sources.tables import read_inbound, read_table
 from claimframes.streaming import jobs as stream_jobs
 
 
-def _d(spark: SparkSession, tables_dir: str) -> Decoded:
-    return Decoded.from_tables(spark, tables_dir)
+def _d(spark: SparkSession, tables_dir: str, *txn_sets: str, guide: str = "") -> Decoded:
+    """The decode of all landed files, or of those that can hold the transaction sets a job reads."""
+    return Decoded.from_tables(spark, tables_dir, txn_sets=txn_sets, guide=guide)
 
 
 def _inbound(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,133 +119,133 @@ def amounts(spark, tables_dir):
 
 
 def billing_providers(spark, tables_dir):
-    return claims.billing_providers(_d(spark, tables_dir))
+    return claims.billing_providers(_d(spark, tables_dir, "837"))
 
 
 def subscribers(spark, tables_dir):
-    return claims.subscribers(_d(spark, tables_dir))
+    return claims.subscribers(_d(spark, tables_dir, "837"))
 
 
 def dependents(spark, tables_dir):
-    return claims.dependents(_d(spark, tables_dir))
+    return claims.dependents(_d(spark, tables_dir, "837"))
 
 
 def professional_claims(spark, tables_dir):
-    return claims.professional_claims(_d(spark, tables_dir))
+    return claims.professional_claims(_d(spark, tables_dir, "837", guide=claims.PROFESSIONAL))
 
 
 def institutional_claims(spark, tables_dir):
-    return claims.institutional_claims(_d(spark, tables_dir))
+    return claims.institutional_claims(_d(spark, tables_dir, "837", guide=claims.INSTITUTIONAL))
 
 
 def health_codes(spark, tables_dir):
-    return claims.health_codes(_d(spark, tables_dir))
+    return claims.health_codes(_d(spark, tables_dir, "837", "278"))
 
 
 def professional_lines(spark, tables_dir):
-    return claims.professional_lines(_d(spark, tables_dir))
+    return claims.professional_lines(_d(spark, tables_dir, "837", guide=claims.PROFESSIONAL))
 
 
 def institutional_lines(spark, tables_dir):
-    return claims.institutional_lines(_d(spark, tables_dir))
+    return claims.institutional_lines(_d(spark, tables_dir, "837", guide=claims.INSTITUTIONAL))
 
 
 def line_drugs(spark, tables_dir):
-    return claims.line_drugs(_d(spark, tables_dir))
+    return claims.line_drugs(_d(spark, tables_dir, "837"))
 
 
 def claim_providers(spark, tables_dir):
-    return claims.claim_providers(_d(spark, tables_dir))
+    return claims.claim_providers(_d(spark, tables_dir, "837"))
 
 
 def other_coverage(spark, tables_dir):
-    return claims.other_coverage(_d(spark, tables_dir))
+    return claims.other_coverage(_d(spark, tables_dir, "837"))
 
 
 def repricing(spark, tables_dir):
-    return claims.repricing(_d(spark, tables_dir))
+    return claims.repricing(_d(spark, tables_dir, "837"))
 
 
 def certifications(spark, tables_dir):
-    return claims.certifications(_d(spark, tables_dir))
+    return claims.certifications(_d(spark, tables_dir, "837", "278"))
 
 
 def line_adjudications(spark, tables_dir):
-    return claims.line_adjudications(_d(spark, tables_dir))
+    return claims.line_adjudications(_d(spark, tables_dir, "837"))
 
 
 def line_form_answers(spark, tables_dir):
-    return claims.line_form_answers(_d(spark, tables_dir))
+    return claims.line_form_answers(_d(spark, tables_dir, "837"))
 
 
 def payments(spark, tables_dir):
-    return remits.payments(_d(spark, tables_dir))
+    return remits.payments(_d(spark, tables_dir, "835"))
 
 
 def claim_payments(spark, tables_dir):
-    return remits.claim_payments(_d(spark, tables_dir))
+    return remits.claim_payments(_d(spark, tables_dir, "835"))
 
 
 def line_payments(spark, tables_dir):
-    return remits.line_payments(_d(spark, tables_dir))
+    return remits.line_payments(_d(spark, tables_dir, "835"))
 
 
 def adjustments(spark, tables_dir):
-    return remits.adjustments(_d(spark, tables_dir))
+    return remits.adjustments(_d(spark, tables_dir, "835"))
 
 
 def ack_batches(spark, tables_dir):
-    return acks.ack_batches(_d(spark, tables_dir))
+    return acks.ack_batches(_d(spark, tables_dir, "277"))
 
 
 def ack_claims(spark, tables_dir):
-    return acks.ack_claims(_d(spark, tables_dir))
+    return acks.ack_claims(_d(spark, tables_dir, "277"))
 
 
 def ack_lines(spark, tables_dir):
-    return acks.ack_lines(_d(spark, tables_dir))
+    return acks.ack_lines(_d(spark, tables_dir, "277"))
 
 
 def review_events(spark, tables_dir):
-    return reviews.review_events(_d(spark, tables_dir))
+    return reviews.review_events(_d(spark, tables_dir, "278"))
 
 
 def review_services(spark, tables_dir):
-    return reviews.review_services(_d(spark, tables_dir))
+    return reviews.review_services(_d(spark, tables_dir, "278"))
 
 
 # Checks and reports
 
 def remit_balance(spark, tables_dir):
-    return analytics.remit_balance(_d(spark, tables_dir))
+    return analytics.remit_balance(_d(spark, tables_dir, "835"))
 
 
 def claim_balance(spark, tables_dir):
-    return analytics.claim_balance(_d(spark, tables_dir))
+    return analytics.claim_balance(_d(spark, tables_dir, "837"))
 
 
 def adjustment_rollup(spark, tables_dir):
-    return analytics.adjustment_rollup(_d(spark, tables_dir))
+    return analytics.adjustment_rollup(_d(spark, tables_dir, "835"))
 
 
 def claim_remit_match(spark, tables_dir):
-    return analytics.claim_remit_match(_d(spark, tables_dir))
+    return analytics.claim_remit_match(_d(spark, tables_dir, "837", "835"))
 
 
 def unmatched_remittances(spark, tables_dir):
-    return analytics.unmatched_remittances(_d(spark, tables_dir))
+    return analytics.unmatched_remittances(_d(spark, tables_dir, "837", "835"))
 
 
 def ack_rejection_reasons(spark, tables_dir):
-    return analytics.ack_rejection_reasons(_d(spark, tables_dir))
+    return analytics.ack_rejection_reasons(_d(spark, tables_dir, "277"))
 
 
 def provider_denial_rate(spark, tables_dir):
-    return analytics.provider_denial_rate(_d(spark, tables_dir))
+    return analytics.provider_denial_rate(_d(spark, tables_dir, "837", "835"))
 
 
 def adjustment_reason_trend(spark, tables_dir):
-    return analytics.adjustment_reason_trend(_d(spark, tables_dir))
+    return analytics.adjustment_reason_trend(_d(spark, tables_dir, "835"))
 
 
 def claim_status_history(spark, tables_dir):
@@ -252,19 +253,19 @@ def claim_status_history(spark, tables_dir):
 
 
 def denial_rate_by_payer(spark, tables_dir):
-    return analytics.denial_rate_by_payer(_d(spark, tables_dir))
+    return analytics.denial_rate_by_payer(_d(spark, tables_dir, "835"))
 
 
 def top_denial_reasons(spark, tables_dir):
-    return analytics.top_denial_reasons(_d(spark, tables_dir))
+    return analytics.top_denial_reasons(_d(spark, tables_dir, "835"))
 
 
 def payer_payment_summary(spark, tables_dir):
-    return analytics.payer_payment_summary(_d(spark, tables_dir))
+    return analytics.payer_payment_summary(_d(spark, tables_dir, "835"))
 
 
 def provider_payment_summary(spark, tables_dir):
-    return analytics.provider_payment_summary(_d(spark, tables_dir))
+    return analytics.provider_payment_summary(_d(spark, tables_dir, "835"))
 
 
 def claim_aging(spark, tables_dir):
@@ -272,27 +273,27 @@ def claim_aging(spark, tables_dir):
 
 
 def claim_latest_version(spark, tables_dir):
-    return analytics.claim_latest_version(_d(spark, tables_dir))
+    return analytics.claim_latest_version(_d(spark, tables_dir, "837"))
 
 
 def review_pairs(spark, tables_dir):
-    return analytics.review_pairs(_d(spark, tables_dir))
+    return analytics.review_pairs(_d(spark, tables_dir, "278"))
 
 
 def review_decision_summary(spark, tables_dir):
-    return analytics.review_decision_summary(_d(spark, tables_dir))
+    return analytics.review_decision_summary(_d(spark, tables_dir, "278"))
 
 
 def approx_distinct_members_by_payer(spark, tables_dir):
-    return analytics.approx_distinct_members_by_payer(_d(spark, tables_dir))
+    return analytics.approx_distinct_members_by_payer(_d(spark, tables_dir, "837"))
 
 
 def days_to_payment_quantiles(spark, tables_dir):
-    return analytics.days_to_payment_quantiles(_d(spark, tables_dir))
+    return analytics.days_to_payment_quantiles(_d(spark, tables_dir, "835"))
 
 
 def line_charge_quantiles_by_procedure(spark, tables_dir):
-    return analytics.line_charge_quantiles_by_procedure(_d(spark, tables_dir))
+    return analytics.line_charge_quantiles_by_procedure(_d(spark, tables_dir, "837"))
 
 
 def duplicate_documents(spark, tables_dir):
@@ -364,11 +365,11 @@ def ledger_history(spark, tables_dir):
 
 
 def claim_episodes(spark, tables_dir):
-    return episodes.claim_episodes(_d(spark, tables_dir))
+    return episodes.claim_episodes(_d(spark, tables_dir, "837", "835"))
 
 
 def denial_risk_model(spark, tables_dir):
-    return risk.denial_risk_model(_d(spark, tables_dir))
+    return risk.denial_risk_model(_d(spark, tables_dir, "837", "835"))
 
 
 # Workbooks
@@ -390,7 +391,7 @@ def excel_write_workbooks(spark, tables_dir):
 
 
 def fee_schedule_check(spark, tables_dir):
-    return fees.fee_schedule_check(_d(spark, tables_dir), _fee_rows(spark, tables_dir),
+    return fees.fee_schedule_check(_d(spark, tables_dir, "835"), _fee_rows(spark, tables_dir),
                                    read_table(spark, tables_dir, "trading_partners"))
 
 
@@ -447,6 +448,13 @@ def ledger_staged_upsert(spark, tables_dir):
 
 # Streams (fed from the tables through a landing folder, run to the end, restarted once)
 
+def _streamed(spark, df, landing, order):
+    """Land a table in two batches of files; each batch has a file for every core. Gives the files of a batch."""
+    files = max(2, spark.sparkContext.defaultParallelism)
+    stream_jobs.land(df, landing, order, 2 * files)
+    return files
+
+
 def _stream_dirs(spark, name):
     base = _output_dir(spark, name)
     return os.path.join(base, "landing"), os.path.join(base, "out"), os.path.join(base, "checkpoint")
@@ -455,25 +463,25 @@ def _stream_dirs(spark, name):
 def x12_stream_ingest(spark, tables_dir):
     inbound = read_inbound(spark, tables_dir)
     landing, out, ckpt = _stream_dirs(spark, "ingest")
-    stream_jobs.land(inbound, landing, "modified_at", 4)
+    files = _streamed(spark, inbound, landing, "modified_at")
     for _ in range(2):
-        stream_jobs.ingest_stream(spark, landing, out, ckpt, inbound.schema, files_per_batch=2)
+        stream_jobs.ingest_stream(spark, landing, out, ckpt, inbound.schema, files_per_batch=files)
     return stream_jobs.ingest_outcomes(spark, out)
 
 
 def stream_payer_daily_totals(spark, tables_dir):
     inbound = read_inbound(spark, tables_dir)
     landing, out, ckpt = _stream_dirs(spark, "totals")
-    stream_jobs.land(inbound, landing, "modified_at", 4)
+    files = _streamed(spark, inbound, landing, "modified_at")
     for _ in range(2):
-        stream_jobs.payer_totals_stream(spark, landing, out, ckpt, inbound.schema, files_per_batch=2)
+        stream_jobs.payer_totals_stream(spark, landing, out, ckpt, inbound.schema, files_per_batch=files)
     return stream_jobs.payer_totals(spark, out)
 
 
 def ledger_changes_stream_merge(spark, tables_dir):
     changes = _changes(spark, tables_dir)
     landing, out, ckpt = _stream_dirs(spark, "ledger")
-    stream_jobs.land(changes, landing, "change_id", 4)
+    files = _streamed(spark, changes, landing, "change_id")
     for _ in range(2):
-        stream_jobs.ledger_merge_stream(spark, landing, out, ckpt, changes.schema, files_per_batch=2)
+        stream_jobs.ledger_merge_stream(spark, landing, out, ckpt, changes.schema, files_per_batch=files)
     return stream_jobs.merged_ledger(spark, _ledger(spark, tables_dir), out)

@@ -8,6 +8,9 @@ narrow transformation: the segments of one file are produced by the task that re
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +46,19 @@ def delimiters(inbound: DataFrame) -> DataFrame:
     )
 
 
+def files_with(inbound: DataFrame, txn_sets: tuple[str, ...] = (), guide: str = "") -> DataFrame:
+    """The files whose text can hold a transaction of one of these sets, and of this implementation guide.
+
+    A plain text test ahead of any decoding or shuffle. It may keep a file too many, but drops none
+    that holds such a transaction: the tag, separator and set stand side by side in its ST segment.
+    """
+    payload = F.col("payload")
+    opened = F.concat(F.lit("ST"), F.substring(payload, 4, 1))
+    found = [F.contains(payload, F.concat(opened, F.lit(s))) for s in txn_sets]
+    kept = inbound.where(reduce(or_, found)) if found else inbound
+    return kept.where(F.contains(payload, F.lit(guide))) if guide else kept
+
+
 def segments(inbound: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One ordered row per segment of every file that has an ISA header.
 

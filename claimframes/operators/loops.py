@@ -47,7 +47,9 @@ def _pick(pairs, default: Column | str | None = None) -> Column:
 
 
 def _letter(n: Column) -> Column:
-    return F.substring(F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), n, 1)
+    """The letter of a level; levels past Z take letter and round: A1 to Z1, then A2 and so on."""
+    letter = F.substring(F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), (n - 1) % 26 + 1, F.lit(1))
+    return F.concat(letter, F.when(n > 26, F.floor((n - 1) / 26).cast("string")).otherwise(F.lit("")))
 
 
 def _triggers(s: DataFrame, hl: DataFrame) -> DataFrame:
@@ -174,7 +176,7 @@ def _joined(items: str = "items") -> Column:
     return F.array_join(F.transform(F.array_sort(c(items)), lambda x: x["text"]), ",")
 
 
-def nest(loops: DataFrame, max_depth: int = 32) -> DataFrame:
+def nest(loops: DataFrame) -> DataFrame:
     """One nested JSON document per file: {"interchanges": [...]} with groups, transactions and loops.
 
     ``loops`` is the output of :func:`assign_loops`. ISA16 and the trailers are not
@@ -191,9 +193,7 @@ def nest(loops: DataFrame, max_depth: int = 32) -> DataFrame:
     depth = cut_lineage(inst.select("path", "loop_pos", "parent_loop_pos", "loop_id", "st_pos",
                                     F.when(c("parent_loop_pos").isNull(), F.lit(1)).alias("depth")))
     unknown = depth.where(c("depth").isNull()).count()
-    for _ in range(max_depth):
-        if unknown == 0:
-            break
+    while unknown:
         known = depth.where(c("depth").isNotNull()).select("path", c("loop_pos").alias("parent_loop_pos"),
                                                            c("depth").alias("pd"))
         depth = cut_lineage(depth.join(known, ["path", "parent_loop_pos"], "left").select(
@@ -223,7 +223,8 @@ def nest(loops: DataFrame, max_depth: int = 32) -> DataFrame:
                     F.struct(c("loop_pos").alias("pos"), F.concat(
                         F.lit('{"'), c("loop_id"), F.lit('_loop":['), _joined(), F.lit("]}")).alias("text"))
                     .alias("item"))
-        done = texts
+        # Deep trees would otherwise end in one plan with a join for every level.
+        done = cut_lineage(texts) if level % 8 == 0 else texts
     txn_items = rows.where((c("loop_id") == "transaction") & ~c("seg_id").isin("ST", "SE")) \
         .select("path", "st_pos", F.struct(c("seg_pos").alias("pos"), "text").alias("item"))
     if done is not None:

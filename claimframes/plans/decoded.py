@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from claimframes.operators.decode import segments
+from claimframes.operators.decode import files_with, segments
 from claimframes.operators.envelopes import label, transactions
 from claimframes.operators.faults import envelope_check, sound
 from claimframes.operators.hl_tree import hl_tree
@@ -39,8 +39,10 @@ class Decoded:
         return df
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str, reuse: str = "persist") -> "Decoded":
-        return cls(read_inbound(spark, tables_dir), reuse)
+    def from_tables(cls, spark: SparkSession, tables_dir: str, reuse: str = "persist",
+                    txn_sets: tuple[str, ...] = (), guide: str = "") -> "Decoded":
+        """The landed files, or only those that can hold the given transaction sets and guide."""
+        return cls(files_with(read_inbound(spark, tables_dir), txn_sets, guide), reuse)
 
     @cached_property
     def segments(self) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Claims that a remittance answered are labelled denied (every answer has status 4) or
 paid; a logistic regression on the claim's payer, kind, frequency, charge and line count
-is fitted with Spark ML on a random 80% of them and judged on the other 20%. Every
-claim, answered or not, is then scored.
+is fitted with Spark ML on 80% of them, drawn by a hash of the claim. The other 20% are
+marked as test rows to judge it by. Every claim, answered or not, is then scored.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ def claim_features(d: Decoded) -> DataFrame:
 def denial_risk_model(d: Decoded, seed: int = 7) -> DataFrame:
     """Every claim with its denial risk; answered claims also carry their outcome and split."""
     feats = claim_features(d)
-    labelled = feats.where(c("label").isNotNull())
-    train, _ = labelled.randomSplit([0.8, 0.2], seed=seed)
+    # By claim, so that copies and versions of one claim never fall on both sides.
+    drawn = F.pmod(F.xxhash64("claim_id", "billing_npi", F.lit(seed)), F.lit(10)) < 8
+    train = feats.where(c("label").isNotNull() & drawn)
     stages = [StringIndexer(inputCol=x, outputCol=x + "_ix", handleInvalid="keep") for x in CATEGORIES]
     stages.append(OneHotEncoder(inputCols=[x + "_ix" for x in CATEGORIES], outputCols=[x + "_vec" for x in CATEGORIES],
                                 handleInvalid="keep"))
@@ -46,10 +47,9 @@ def denial_risk_model(d: Decoded, seed: int = 7) -> DataFrame:
                                   outputCol="features"))
     stages.append(LogisticRegression(maxIter=50, regParam=0.01, labelCol="label", featuresCol="features"))
     model = Pipeline(stages=stages).fit(train)
-    in_train = train.select("path", "clm_pos", F.lit(True).alias("in_train"))
-    scored = model.transform(feats).join(in_train, ["path", "clm_pos"], "left")
+    scored = model.transform(feats)
     split = (F.when(c("label").isNull(), F.lit("unlabelled"))
-             .when(F.coalesce(c("in_train"), F.lit(False)), F.lit("train")).otherwise(F.lit("test")))
+             .when(drawn, F.lit("train")).otherwise(F.lit("test")))
     return scored.select("path", c("clm_pos").cast("int").alias("clm_pos"), "claim_id", "billing_npi", "payer_id",
                          "outcome", split.alias("split"),
                          vector_to_array("probability")[1].alias("denial_risk"))
