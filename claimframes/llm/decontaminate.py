@@ -80,17 +80,17 @@ class Items:
 
     def find(self, text: str) -> list[dict]:
         """The closest place of each item that stands in the text within its budget."""
-        smooth, best, seen = plain(text), {}, {}
+        smooth, best, tried = plain(text), {}, {}
         for last, places in self.automaton.iter(smooth):
             for i, offset in places:
                 item_id, item, budget = self.items[i]
                 begin = last + 1 - offset
-                if best.get(i, (1,))[0] == 0 or begin <= seen.get(i, -1):
-                    continue  # found as it is, or within the stretch tried last
-                a = max(0, begin - budget)
-                # Later pieces of the same place begin at most `budget` further on.
+                if best.get(i, (1,))[0] == 0 or any(abs(begin - x) <= budget for x in tried.get(i, ())):
+                    continue  # found as it is, or within a stretch tried before
+                # Other pieces of the same place begin at most `budget` before or after; none to come begins before the text read less the item.
+                tried[i] = [begin, *(x for x in tried.get(i, ()) if x + budget > last - len(item))]
+                a = max(0, begin - 2 * budget)
                 stretch = smooth[a:begin + len(item) + 2 * budget]
-                seen[i] = begin + budget
                 distance, end = nearest(item, stretch)
                 if distance <= budget and (distance,) < best.get(i, (budget + 1,)):
                     _, length = nearest(item[::-1], stretch[:end][::-1], anchored=True)

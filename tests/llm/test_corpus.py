@@ -120,6 +120,17 @@ def test_edited_benchmark_items_are_found(spark, documents):
     assert decontaminate.drop_leaking(made, items).count() == made.count() - 6
 
 
+def test_benchmark_items_are_found_where_their_beginning_is_damaged():
+    item = decontaminate.plain(f"Notwithstanding {PROSE} and a bell")
+    items = decontaminate.Items([(1, item)], 0.05)
+    for lost in range(1, int(len(item) * 0.05) + 1):
+        assert [(r["distance"], r["begin"]) for r in items.find(item[lost:] + " after")] == [(lost, 0)]
+    # The fifth of six pieces equals the second, so its first guess at the item's place is too late. Made-up typing errors damage the first four.
+    parts = ["the miller's lamp is", " lit before the rain", " comes over that hil", "l and goes out again", " lit before the rain", " has left the valley"]
+    typed = "".join([part[:9] + "#" + part[10:] for part in parts[:4]] + parts[4:])
+    assert [r["distance"] for r in decontaminate.Items([(1, "".join(parts))], 0.045).find("Before. " + typed)] == [4]
+
+
 def test_repeated_spans_equal_a_plain_scan(documents, spark):
     chance = random.Random(4)
     parts = ["".join(chance.choices("abcd é", k=chance.randint(20, 90))) for _ in range(12)]
