@@ -7,6 +7,7 @@ pieces therefore show every place where the item can stand; the edit distance de
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from math import ceil
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from claimframes.session import ship_package
 
 EDIT_RATE = 0.05  # edits allowed for each character of an item
-MIN_CHARS = 40  # shorter items may stand in any prose
+MIN_CHARS = 40  # shorter items count only word for word, as other prose comes close to them
 BLOCK_CHARS = 20_000_000  # benchmark text that one automaton holds
 LEAK = "struct<item_id:bigint,distance:int,begin:int,end:int>"
 
@@ -62,14 +63,19 @@ def nearest(item: str, text: str, anchored: bool = False) -> tuple[int, int]:
     return best
 
 
+def within_word(text: str, at: int) -> bool:
+    """Whether letters, their marks or digits stand on both sides of a place."""
+    return 0 < at < len(text) and all(unicodedata.category(sign)[0] in "LMN" for sign in text[at - 1:at + 1])
+
+
 class Items:
-    """Benchmark items with an automaton over their pieces."""
+    """Benchmark items with an automaton over their pieces; those under `min_chars` characters are one piece."""
 
-    def __init__(self, items: list[tuple[int, str]], rate: float):
-        self.items, self.automaton = [], ahocorasick.Automaton()
+    def __init__(self, items: list[tuple[int, str]], rate: float, min_chars: int = MIN_CHARS):
+        self.items, self.automaton, self.min_chars = [], ahocorasick.Automaton(), min_chars
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, item in items:
-            budget = int(len(item) * rate)
+            budget = int(len(item) * rate) if len(item) >= min_chars else 0
             bounds = [len(item) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(bounds, bounds[1:]):
                 pieces.setdefault(item[a:b], []).append((len(self.items), b))
@@ -87,6 +93,10 @@ class Items:
                 begin = last + 1 - offset
                 if best.get(i, (1,))[0] == 0 or any(abs(begin - x) <= budget for x in tried.get(i, ())):
                     continue  # found as it is, or within a stretch tried before
+                if len(item) < self.min_chars:
+                    if not within_word(smooth, begin) and not within_word(smooth, last + 1):
+                        best[i] = 0, begin, last + 1
+                    continue
                 # Other pieces of the same place begin at most `budget` before or after; none to come begins before the text read less the item.
                 tried[i] = [begin, *(x for x in tried.get(i, ()) if x + budget > last - len(item))]
                 a = max(0, begin - 2 * budget)
@@ -106,7 +116,7 @@ def leaks(text: Column, benchmark: DataFrame, rate: float = EDIT_RATE, min_chars
 
     Case and the kind of white space do not count. Each item appears once, at its closest place
     (begin and end in characters of the text), if at most `rate` of its characters are edited.
-    Null texts and null items match nothing; items under `min_chars` characters are left out.
+    Items under `min_chars` characters must stand there unedited and as whole words. Null texts and null or blank items match nothing.
     The benchmark (item_id, text) goes to the executors in blocks of about `block_chars`
     characters, each of which searches the texts by itself.
     """
@@ -117,15 +127,15 @@ def leaks(text: Column, benchmark: DataFrame, rate: float = EDIT_RATE, min_chars
     found = [F.array().cast(f"array<{LEAK}>")]
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        told = spark.sparkContext.broadcast([(r.item_id, item) for r in rows if len(item := plain(r.text)) >= min_chars])
-        found.append(_search(told, rate)(text))
+        told = spark.sparkContext.broadcast([(r.item_id, item) for r in rows if (item := plain(r.text))])
+        found.append(_search(told, rate, min_chars)(text))
     return F.concat(*found)
 
 
-def _search(told, rate: float):
+def _search(told, rate: float, min_chars: int):
     @F.arrow_udf(f"array<{LEAK}>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        items = Items(told.value, rate) if told.value else None
+        items = Items(told.value, rate, min_chars) if told.value else None
         for texts in batches:
             yield pa.array([items.find(t) if t and items else [] for t in texts.to_pylist()], pa.list_(pa.struct([("item_id", pa.int64()), *((name, pa.int32()) for name in ("distance", "begin", "end"))])))
 

@@ -131,6 +131,14 @@ def test_benchmark_items_are_found_where_their_beginning_is_damaged():
     assert [r["distance"] for r in decontaminate.Items([(1, "".join(parts))], 0.045).find("Before. " + typed)] == [4]
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Who built  the mill?"), (2, "a lamp"), (3, " ")], "item_id long, text string")
+    texts = ["Quiz: who built the\nMILL? Nobody.", "who build the mill?", "a lamppost, then a lamp", "a lamppost", "extra lamp", "a lamp"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): texts[r.doc_id][r.begin:r.end] for r in decontaminate.find_leaks(made, items).collect()}
+    assert found == {(0, 1): "who built the\nMILL?", (2, 2): "a lamp", (5, 2): "a lamp"}
+
+
 def test_repeated_spans_equal_a_plain_scan(documents, spark):
     chance = random.Random(4)
     parts = ["".join(chance.choices("abcd é", k=chance.randint(20, 90))) for _ in range(12)]
