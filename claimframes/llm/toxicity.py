@@ -26,7 +26,8 @@ WIDTH = 8  # numbers of each vector
 GRAMS = (3, 4, 5)
 PASSAGE = 3  # words
 SAMPLE = 1500  # documents of each label to train on, about
-COMMON = 12  # documents
+PRIOR = 3  # texts that each slot is taken to be in besides those seen, of either label as often as all texts are
+PENALTY = 0.003  # on a slot's squared vector, as a share of what one text of the rarer label weighs
 REMEMBERED = 200_000  # words
 
 
@@ -83,7 +84,8 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 60, rate: float = 0.
 
     Each turn learns from the passage of each text that looks worst so far,
     so what marks a toxic text is found without marked passages. Both labels weigh the same.
-    Slots that fewer than COMMON texts hold keep no vector: they would only learn those texts.
+    Vectors are drawn towards zero, which holds back those of slots in few texts the most, so that they do not just learn
+    those texts; slots in no text have none.
     """
     index: dict[str, int] = {}
     which, counts = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
@@ -103,7 +105,6 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 60, rate: float = 0.
     for own, mark in zip(np.split(which, np.cumsum(counts)[:-1]), toxic):
         word = np.unique(own)
         holders[int(mark), np.unique(flat[ragged(first[word], sizes[word])])] += 1
-    common = holders.sum(0) >= min(COMMON, len(texts) // 8)
 
     begins, ends, owner = [], [], []
     for text, (b, n) in enumerate(zip(np.cumsum(counts), counts)):
@@ -117,10 +118,12 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 60, rate: float = 0.
     weight = np.where(label == 1, 0.5 / max(1, label.sum()), 0.5 / max(1, (1 - label).sum()))
 
     chance = np.random.default_rng(0)
-    vectors, layer, bias = chance.normal(0, 0.1, (SLOTS, WIDTH)) * common[:, None], chance.normal(0, 0.1, (WIDTH, 2)), np.zeros(2)
+    vectors, layer, bias = chance.normal(0, 0.1, (SLOTS, WIDTH)) * holders.any(0)[:, None], chance.normal(0, 0.1, (WIDTH, 2)), np.zeros(2)
     # Vectors lean at first to the label whose texts hold the slot more often, so that the first passages chosen make sense.
-    clean, marked = np.log((holders + 1) / (np.bincount(toxic, minlength=2)[:, None] + 2))
-    vectors += ((marked - clean) * common)[:, None] * (layer[:, 1] - layer[:, 0]) / np.square(layer[:, 1] - layer[:, 0]).sum()
+    of = np.bincount(toxic, minlength=2)[:, None]
+    usual = PRIOR * np.maximum(of, 1) / len(texts)
+    clean, marked = np.log((holders + usual) / usual)
+    vectors += (marked - clean)[:, None] * (layer[:, 1] - layer[:, 0]) / np.square(layer[:, 1] - layer[:, 0]).sum()
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (vectors, layer, bias)]
     for turn in range(1, turns + 1):
         odds = np.add.reduceat((vectors @ (layer[:, 1] - layer[:, 0]))[flat], first) / sizes
@@ -139,7 +142,7 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 60, rate: float = 0.
         slope = np.exp(odds - odds.max(1, keepdims=True))
         slope = (slope / slope.sum(1, keepdims=True) - np.stack([1 - label, label], 1)) * weight[:, None]
         back = slope @ layer.T
-        on_vectors = np.stack([np.bincount(slot, back[passage, i] * share, SLOTS) for i in range(WIDTH)], 1) * common[:, None]
+        on_vectors = np.stack([np.bincount(slot, back[passage, i] * share, SLOTS) for i in range(WIDTH)], 1) + PENALTY * 2 * weight.max() * vectors
         for x, by, (m, v) in zip((vectors, layer, bias), (on_vectors, means.T @ slope, slope.sum(0)), moments):
             m += 0.1 * (by - m)
             v += 0.01 * (by ** 2 - v)

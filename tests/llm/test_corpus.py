@@ -194,3 +194,14 @@ def test_unseen_spellings_of_toxic_words_are_recognised(spark):
     scored = documents.select("doc_id", toxicity.score(F.col("text"), model, documents).alias("score")).where("doc_id >= 180 AND doc_id < 900").collect()
     assert np.mean([(r.score >= 0.7) == (r.doc_id % 3 == 0) for r in scored]) > 0.9
     assert toxicity.fit(documents, labels.limit(0)).base == 0
+
+
+def test_toxic_words_that_few_texts_hold_are_learned():
+    chance = random.Random(9)
+    word = lambda signs: "".join(chance.choices(signs, k=7))
+    insults = [word("bcdfghjkpqvwxz") for _ in range(10)]  # made up; they share no n-grams
+    text = lambda *marks: " ".join([word("aeilmnorstu") for _ in range(20)] + [*marks] + [word("aeilmnorstu") for _ in range(20)])
+    toxic = np.arange(300) % 5 == 0
+    model = toxicity.train([text(insults[i // 5 % 10]) if mark else text() for i, mark in enumerate(toxic)], toxic.astype(int))
+    assert (model.scores([text(insult) for insult in insults]) >= 0.7).mean() > 0.8
+    assert (model.scores([text() for _ in range(100)]) >= 0.7).mean() < 0.1
