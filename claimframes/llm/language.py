@@ -21,7 +21,7 @@ from claimframes.session import ship_package
 
 SLOTS = 1 << 15
 LENGTHS = (1, 2, 3)
-SAMPLE = 1500  # documents of each language that the regression is fitted on, about
+SAMPLE = 1500  # distinct texts of each language that the regression is fitted on, about
 STEP_CHARS, STEP_TEXTS = 1 << 19, 256
 UNKNOWN = "und"
 
@@ -132,19 +132,20 @@ def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
     """A model from documents with text and lang; rows where either is null are left out.
 
-    Rarity comes from all of them. The weights are fitted on about `sample` documents of each
-    language, drawn by a hash of the text, a fifth of which only sets the temperature. Without any rows there is no model.
+    Rarity comes from all of them. The weights are fitted on about `sample` distinct texts of each language, drawn by a hash,
+    a fifth of which only sets the temperature; copies of a text count once. Without any rows there is no model.
     """
     ship_package(labelled.sparkSession)
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("text").alias("distinct")).collect()
+    total, sizes = sum(r.n for r in counts), {r.lang: max(1, r.distinct) for r in counts}
     if not sizes:
         return None
     languages = sorted(sizes)
     # SLOTS rows at most, whatever the corpus.
     seen = labelled.select("text").mapInArrow(_presence, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    rarity = np.full(SLOTS, np.log1p(sum(sizes.values())))
-    rarity[seen.slot] = np.log((1 + sum(sizes.values())) / (1 + seen.n)) + 0.1
+    rarity = np.full(SLOTS, np.log1p(total))
+    rarity[seen.slot] = np.log((1 + total) / (1 + seen.n)) + 0.1
 
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     share = F.create_map(*(F.lit(x) for name in languages for x in (name, sample / sizes[name] * 1e6)))
@@ -160,7 +161,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
                 values = counts[used] * rarity[used]
                 yield pa.RecordBatch.from_pydict({"lang": [lang], "slots": [used.astype(np.int32)], "value": [(values / max(values.sum(), 1e-9)).astype(np.float32)]})
 
-    drawn = labelled.where(draw < F.element_at(share, F.col("lang"))).mapInArrow(valued, "lang string, slots array<int>, value array<float>")
+    drawn = labelled.where(draw < F.element_at(share, F.col("lang"))).distinct().mapInArrow(valued, "lang string, slots array<int>, value array<float>")
     for i, row in enumerate(drawn.orderBy("lang", F.xxhash64("slots", "value")).toPandas().itertuples()):
         if len(row.slots):
             rows[i % 5 == 0].append((np.array(row.slots), np.array(row.value, float), languages.index(row.lang)))

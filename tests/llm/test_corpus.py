@@ -182,6 +182,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language.fit(table.limit(0)) is None
 
 
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(language, "follow_leader", lambda rows, n: learned.append(len(rows)) or np.zeros((language.SLOTS, n)))
+    # The text most likely to be drawn, among some.
+    common = spark.range(1000).select(F.concat(F.lit("kalo mira "), "id").alias("text")).orderBy(F.pmod(F.xxhash64("text"), F.lit(1_000_000))).first().text
+    rows = [("aa", common)] * 2000 + [(lang, f"{lang} tano {i}") for lang in ("aa", "bb") for i in range(200)]
+    language.fit(spark.createDataFrame(rows, "lang string, text string"), sample=50)
+    assert 40 < learned[0] < 130
+
+
 def test_unseen_spellings_of_toxic_words_are_recognised(spark):
     chance = random.Random(8)
     syllables = ["ra", "to", "mi", "sel", "on", "du"]
