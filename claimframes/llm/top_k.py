@@ -14,6 +14,7 @@ from claimframes.session import ship_package
 BLOCK_ROWS = 8192  # vectors of one tree, on either side
 LEAF = 48
 SCALE = 1024
+SCORES = 1 << 20  # held at once
 
 
 @dataclass
@@ -71,7 +72,9 @@ class Search:
         if self.bound(a, b) < self.best[a.rows, -1].min():
             return
         if not a.children and not b.children:
-            self.compare(a.rows, b.rows)
+            step = max(1, SCORES // len(b.rows))
+            for i in range(0, len(a.rows), step):
+                self.compare(a.rows[i:i + step], b.rows)
         elif a.children and (not b.children or a.radius > b.radius):
             for child in a.children:
                 self.visit(child, b)

@@ -4,6 +4,7 @@ All texts are made up for the tests, offensive words included.
 """
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -171,6 +172,18 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in found} == want
 
 
+def test_many_queries_are_compared_in_bounded_memory():
+    vectors = np.random.default_rng(10).integers(-1000, 1000, (3000, 32))
+    tracemalloc.start()
+    found = top_k.Search(vectors, np.arange(3000), vectors, np.arange(3000), 3).found
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    assert (found == np.argsort(-scores, axis=1, kind="stable")[:, :3]).all()
+    assert peak < 100e6
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     chance = random.Random(7)
     kinds = {"aa": ["kalo", "mira", "tano"], "bb": ["schurz", "wölf", "gnitz"]}
