@@ -1,11 +1,11 @@
 """Removing long byte strings that an earlier document already has.
 
-Documents come in batches by ascending doc_id. Each batch is indexed by a sparse suffix array:
-of all places it keeps the anchors, those where a hash of the next bytes is the least nearby. Any
+Documents come in batches by ascending doc_id. Each batch is indexed by some of its places, the
+anchors, where a hash of the next bytes is the least nearby. Any
 string of SPAN bytes contains an anchor, and equal strings contain the same one. An anchor is
 kept with the bytes around it that strings of this length can cover. Anchors are dealt into
-buckets by their hash; a batch is merged with each level of the index bucket by bucket to find
-strings seen before, then becomes a level itself. Levels of equal size are merged, so n batches
+buckets by their hash; a batch meets the levels of the index bucket by bucket, where equal 64-bit
+hashes of SPAN bytes show strings seen before, then becomes a level itself. Levels of equal size are merged, so n batches
 leave about log n levels.
 """
 
@@ -117,7 +117,7 @@ def scanned(key: tuple, fresh: pa.Table, level: pa.Table) -> pa.Table:
 
 
 def merged(key: tuple, rows: pa.Table) -> pa.Table:
-    """One suffix array from several: equal entries keep their smallest doc_id."""
+    """One level from several: equal entries keep their smallest doc_id."""
     signs, sizes, docs = unpacked(rows, "bytes", np.uint8), unpacked(rows, "sizes", np.int32).astype(np.int64), unpacked(rows, "docs", np.int64)
     begins = np.cumsum(sizes) - sizes
     order = np.argsort(docs, kind="stable")
