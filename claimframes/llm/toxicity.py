@@ -160,9 +160,11 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     sizes = {r.toxic: r.n for r in marked.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return Model(np.zeros(SLOTS), 0.0)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    drawn = marked.where(draw < F.when(F.col("toxic") == 1, sample / sizes[1] * 1e6).otherwise(sample / sizes[0] * 1e6))
-    rows = documents.select("doc_id", "text").where("text IS NOT NULL").join(drawn, "doc_id").orderBy("doc_id", "text").toPandas()
+    draw = lambda doc_id: F.pmod(F.xxhash64(doc_id), F.lit(1_000_000))
+    drawn = marked.where(draw("doc_id") < F.when(F.col("toxic") == 1, sample / sizes[1] * 1e6).otherwise(sample / sizes[0] * 1e6))
+    # Only texts that can be drawn under either label are sent to meet the labels.
+    near = draw(F.col("doc_id").try_cast(marked.schema["doc_id"].dataType)) < sample / min(sizes.values()) * 1e6
+    rows = documents.select("doc_id", "text").where("text IS NOT NULL").where(near).join(drawn, "doc_id").orderBy("doc_id", "text").toPandas()
     if rows.toxic.nunique() < 2:
         return Model(np.zeros(SLOTS), 0.0)
     return train(rows.text.tolist(), rows.toxic.to_numpy())
