@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimframes.llm import bpe_stream, decontaminate, language as languages, line_dedup, near_dedup, token_counts, token_store, top_k
+from claimframes.llm import bpe_stream, decontaminate, language as languages, line_dedup, manifest, near_dedup, quality_rules, token_counts, token_store, top_k, whitening
 from claimframes.llm import repeated_spans as spans
 from claimframes.llm import toxicity as toxic_texts
 from claimframes.llm.shared import tokenizer_file
@@ -83,3 +83,25 @@ def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove what smaller doc_ids already say in 50 bytes or more, and give a digest of what each document keeps."""
     kept = spans.drop_repeated_spans(_documents(spark, tables_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document; its source is the host."""
+    return quality_rules.judge(_documents(spark, tables_dir))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle proof of every document, and whether it holds after a change to the length noted for each seventh one."""
+    documents = _documents(spark, tables_dir)
+    leaf = lambda n_chars: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    leaves = documents.select("doc_id", F.col("lang").alias("tree"), leaf(F.col("n_chars")).alias("leaf"),
+                              F.when(changed, leaf(F.col("n_chars").cast("decimal(20,0)") + 1)).alias("changed"))
+    proofs = manifest.prove(leaves.select("doc_id", "tree", "leaf", F.coalesce("changed", "leaf").alias("shown")))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first sixteen whitened components of every vector; a deviation beyond 64 bits is null."""
+    rows = whitening.whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    return rows.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
