@@ -64,7 +64,7 @@ def x12_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def x12_hl_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _d(spark, tables_dir).hl
+    return _d(spark, tables_dir).hl.drop("path_pos")
 
 
 def x12_envelope_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,11 +45,12 @@ def text_faults(inbound: DataFrame) -> DataFrame:
         .where(F.col("error_code").isNotNull())
 
 
-def segment_faults(labelled: DataFrame, hl: DataFrame) -> DataFrame:
+def segment_faults(labelled: DataFrame, links: DataFrame) -> DataFrame:
     """Faults found in the segments of files that have an ISA header: (path, error_code, first_seg_pos).
 
     One pass groups the segments by their (interchange, group, transaction) scopes; the
-    envelope checks then roll these few rows per file up to each envelope level.
+    envelope checks then roll these few rows per file up to each envelope level. Of the levels
+    (HL) only the direct links are needed: the first broken one of a file is always among them.
     """
     c = F.col
     seg = c("seg_id")
@@ -105,28 +106,28 @@ def segment_faults(labelled: DataFrame, hl: DataFrame) -> DataFrame:
     unterminated = fine.groupBy("path").agg(F.max("last_pos_open").cast("int").alias("first_seg_pos")) \
         .where(c("first_seg_pos").isNotNull()).select("path", F.lit("unterminated").alias("error_code"),
                                                       "first_seg_pos")
-    hl_faults = hl.where(c("status") != "ok").select(
+    hl_faults = links.where(c("status") != "ok").select(
         "path", F.concat(F.lit("hl_"), c("status")).alias("error_code"), c("hl_pos").alias("first_seg_pos"))
     return txn_faults.unionByName(grp_faults).unionByName(icg_faults).unionByName(unterminated) \
         .unionByName(hl_faults)
 
 
-def envelope_check(inbound: DataFrame, labelled: DataFrame, hl: DataFrame) -> DataFrame:
+def envelope_check(inbound: DataFrame, labelled: DataFrame, links: DataFrame) -> DataFrame:
     """One row per path and fault code present, with the first offending segment.
 
     Codes: empty, not_x12, bad_isa (these exclude the rest), unterminated,
     missing_trailer, count_mismatch, control_mismatch, hl_orphan, hl_repeat.
     """
-    faults = segment_faults(labelled, hl).unionByName(text_faults(inbound))
+    faults = segment_faults(labelled, links).unionByName(text_faults(inbound))
     per_code = faults.groupBy("path", "error_code").agg(F.min("first_seg_pos").alias("first_seg_pos"))
     return per_code.join(inbound.select("path", "folder"), "path").select(
         "path", "folder", "error_code", F.col("first_seg_pos").cast("int").alias("first_seg_pos"))
 
 
-def sound(labelled: DataFrame, hl: DataFrame) -> DataFrame:
+def sound(labelled: DataFrame, links: DataFrame) -> DataFrame:
     """The labelled segments of files with no structural fault.
 
     Files without an ISA header have no segments, so only segment faults matter here.
     """
-    faulty = segment_faults(labelled, hl).select("path").distinct()
+    faulty = segment_faults(labelled, links).select("path").distinct()
     return labelled.join(faulty, "path", "left_anti")

@@ -1,12 +1,10 @@
 """Hierarchical level (HL) tree of each transaction.
 
-HL02 names the parent's HL01, and the parent is not always the HL just before, so the
-links are resolved per transaction: its HL rows are gathered in order into one array
-(a transaction is part of one file, so the group is bounded by the file that a task
-already holds) and folded once with ``aggregate``. The fold keeps, for every HL seen so
-far, its id, status, position, depth and path, so a child finds its parent with
-``array_position`` among the earlier HLs only. Cycles therefore cannot arise, and no
-walk bound is needed.
+HL02 names the parent's HL01, and the parent is not always the HL just before, so each HL
+is linked to its parent by a join on the id within the transaction. Only an HL that stands
+earlier in the file can be a parent, so cycles cannot arise. The way up to the root is
+then found by doubling: each round joins every HL to the ancestor it has reached and takes
+over what that one knows, so twice the distance is covered and few rounds serve any depth.
 """
 
 from __future__ import annotations
@@ -15,17 +13,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimframes.functions.x12 import raw
+from claimframes.session import cut_lineage
 
+c = F.col
 
-def hl_rows(labelled: DataFrame) -> DataFrame:
-    c = F.col
+
+def hl_links(labelled: DataFrame) -> DataFrame:
+    """One row per HL with its direct parent, and its status as far as the two of them tell.
+
+    status is 'repeat' when the id occurs twice or more in the transaction, 'orphan' when the
+    parent id matches no earlier HL whose id is its own alone, else 'ok'. A descendant of such
+    an HL can still be 'ok' here; the first faulty HL of a transaction is always found.
+    """
     hl = labelled.where(c("seg_id") == "HL").select(
-        "path", c("st_pos").cast("int").alias("st_pos"), c("seg_pos").alias("hl_pos"),
+        "path", c("st_pos").cast("int").alias("st_pos"), c("seg_pos").cast("int").alias("hl_pos"),
         raw(1).alias("hl_id"), F.nullif(raw(2), F.lit("")).alias("parent_id"),
         raw(3).alias("level_code"), F.coalesce(raw(4) == "1", F.lit(False)).alias("has_children"),
     )
     same_id = Window.partitionBy("path", "st_pos", "hl_id")
-    return hl.withColumn("is_repeat", F.count(F.lit(1)).over(same_id) > 1)
+    hl = hl.withColumn("is_repeat", F.count(F.lit(1)).over(same_id) > 1)
+    parents = hl.where(~c("is_repeat")).select(
+        c("path").alias("of_path"), c("st_pos").alias("of_st"), c("hl_id").alias("of_id"), c("hl_pos").alias("parent_pos"))
+    found = hl.join(parents, (c("path") == c("of_path")) & c("st_pos").eqNullSafe(c("of_st"))
+                    & (c("parent_id") == c("of_id")) & (c("parent_pos") < c("hl_pos")), "left")
+    status = (F.when(c("is_repeat"), F.lit("repeat"))
+              .when(c("parent_id").isNotNull() & c("parent_pos").isNull(), F.lit("orphan")).otherwise(F.lit("ok")))
+    return found.select("path", "st_pos", "hl_pos", "hl_id", "parent_id", "level_code", "has_children",
+                        status.alias("status"), F.when(status == "ok", c("parent_pos")).alias("parent_pos"))
 
 
 def hl_tree(labelled: DataFrame) -> DataFrame:
@@ -33,62 +47,27 @@ def hl_tree(labelled: DataFrame) -> DataFrame:
 
     status is 'repeat' when the id occurs twice or more in the transaction, else
     'orphan' when the parent id matches no earlier HL or the parent is not 'ok', else
-    'ok'. parent_pos, depth and path_ids are set for 'ok' rows only.
+    'ok'. parent_pos, depth and path_ids are set for 'ok' rows only, as is path_pos, the
+    positions of the HLs on the path.
     """
-    c = F.col
-    hl = hl_rows(labelled)
-    grouped = hl.groupBy("path", "st_pos").agg(
-        F.array_sort(F.collect_list(F.struct("hl_pos", "hl_id", "parent_id", "level_code",
-                                             "has_children", "is_repeat"))).alias("hls"))
-
-    init = F.struct(
-        F.array().cast("array<string>").alias("ids"),
-        F.array().cast("array<string>").alias("status"),
-        F.array().cast("array<int>").alias("pos"),
-        F.array().cast("array<int>").alias("depth"),
-        F.array().cast("array<array<string>>").alias("paths"),
-    )
-
-    def step(acc, h):
-        idx = F.coalesce(F.array_position(acc["ids"], h["parent_id"]), F.lit(0)).cast("int")
-        parent_ok = (idx > 0) & (F.element_at(acc["status"], F.greatest(idx, F.lit(1))) == "ok")
-        status = (F.when(h["is_repeat"], F.lit("repeat"))
-                  .when(h["parent_id"].isNull(), F.lit("ok"))
-                  .when(parent_ok, F.lit("ok"))
-                  .otherwise(F.lit("orphan")))
-        is_root = h["parent_id"].isNull()
-        ok = status == "ok"
-        parent_depth = F.element_at(acc["depth"], F.greatest(idx, F.lit(1)))
-        parent_path = F.element_at(acc["paths"], F.greatest(idx, F.lit(1)))
-        depth = F.when(ok & is_root, F.lit(1)).when(ok, parent_depth + 1)
-        path = F.when(ok & is_root, F.array(h["hl_id"])).when(ok, F.concat(parent_path, F.array(h["hl_id"])))
-        return F.struct(
-            F.concat(acc["ids"], F.array(h["hl_id"])).alias("ids"),
-            F.concat(acc["status"], F.array(status)).alias("status"),
-            F.concat(acc["pos"], F.array(F.when(ok, h["hl_pos"]))).alias("pos"),
-            F.concat(acc["depth"], F.array(depth.cast("int"))).alias("depth"),
-            F.concat(acc["paths"], F.array(path)).alias("paths"),
-        )
-
-    folded = grouped.select("path", "st_pos", "hls", F.aggregate("hls", init, step).alias("t"))
+    # `next` is the ancestor that a row has yet to meet; `way` leads from just below it to the row.
+    tree = cut_lineage(hl_links(labelled).select(
+        "*", c("parent_pos").alias("next"), (c("status") == "ok").alias("whole"),
+        F.array(F.struct(c("hl_id").alias("id"), c("hl_pos").alias("pos"))).alias("way")))
+    while not tree.where(c("next").isNotNull()).isEmpty():
+        above = tree.select("path", c("hl_pos").alias("next"), c("next").alias("further"), c("whole").alias("sound"),
+                            c("way").alias("start"))
+        met = c("next").isNotNull()
+        tree = cut_lineage(tree.join(above, ["path", "next"], "left").select(
+            *[x for x in tree.columns if x not in ("next", "whole", "way")], c("further").alias("next"),
+            F.when(met, c("whole") & c("sound")).otherwise(c("whole")).alias("whole"),
+            F.when(met, F.concat("start", "way")).otherwise(c("way")).alias("way")))
 
-    # The parent of row i is the first of the earlier HLs with its parent id.
-    def row(h, i):
-        t = F.col("t")
-        earlier = F.slice(t["ids"], 1, i)
-        idx = F.coalesce(F.array_position(earlier, h["parent_id"]), F.lit(0)).cast("int")
-        status = F.element_at(t["status"], i + 1)
-        ok = status == "ok"
-        return F.struct(
-            h["hl_pos"].alias("hl_pos"), h["hl_id"].alias("hl_id"), h["parent_id"].alias("parent_id"),
-            h["level_code"].alias("level_code"), h["has_children"].alias("has_children"),
-            status.alias("status"),
-            F.when(ok & (idx > 0), F.element_at(t["pos"], F.greatest(idx, F.lit(1)))).alias("parent_pos"),
-            F.element_at(t["depth"], i + 1).alias("depth"),
-            F.element_at(t["paths"], i + 1).alias("path_ids"),
-        )
+    def if_whole(value) -> F.Column:
+        return F.when(c("whole"), value)
 
-    return folded.select("path", "st_pos", F.inline(F.transform("hls", row))).select(
-        "path", "st_pos", c("hl_pos").cast("int").alias("hl_pos"), "hl_id", "parent_id", "level_code",
-        "has_children", "status", c("parent_pos").cast("int").alias("parent_pos"),
-        c("depth").cast("int").alias("depth"), "path_ids")
+    return tree.select(
+        "path", "st_pos", "hl_pos", "hl_id", "parent_id", "level_code", "has_children",
+        F.when(c("whole") | (c("status") == "repeat"), c("status")).otherwise(F.lit("orphan")).alias("status"),
+        if_whole(c("parent_pos")).alias("parent_pos"), if_whole(F.size("way")).alias("depth"),
+        if_whole(c("way.id")).alias("path_ids"), if_whole(c("way.pos")).alias("path_pos"))

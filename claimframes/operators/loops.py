@@ -6,9 +6,10 @@ opened before it in its transaction, since X12 places a loop's own segments ahea
 its child loops. Parents come from the scope positions (claim, line, subscriber) or,
 for HL loops, from the HL tree.
 
-Nested documents are assembled as JSON text bottom-up: one group-by per loop depth
-gathers each loop instance's segment objects and child-loop objects in order, then the
-transaction, group and interchange envelopes are wrapped around them.
+Nested documents are written as JSON text in one pass, whatever their depth. Every segment
+knows the way from the interchange down to its loop, so sorting by it puts each loop behind
+its parent's own segments. Each segment's text then takes the brackets that close and open
+between its neighbour before it and itself, and a file's texts are joined in order.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimframes.functions.x12 import raw
-from claimframes.session import cut_lineage
 
 c = F.col
 
@@ -52,13 +52,11 @@ def _letter(n: Column) -> Column:
     return F.concat(letter, F.when(n > 26, F.floor((n - 1) / 26).cast("string")).otherwise(F.lit("")))
 
 
-def _triggers(s: DataFrame, hl: DataFrame) -> DataFrame:
-    """Trigger segments with their loop id and parent loop position."""
+def _with_triggers(labelled: DataFrame, hl: DataFrame) -> DataFrame:
+    """The segments with the loop that each opens, if any, its parent and its way down from the transaction."""
     seg = c("seg_id")
-    tree = hl.select("path", c("hl_pos").alias("seg_pos"), c("parent_pos").alias("hl_parent"),
-                     c("depth").alias("hl_depth"))
-    here = hl.select("path", "hl_pos", c("depth").alias("cur_depth"))
-    t = s.where(c("st_pos").isNotNull()).join(tree, ["path", "seg_pos"], "left").join(here, ["path", "hl_pos"], "left")
+    levels = hl.select("path", "hl_pos", c("parent_pos").alias("hl_parent"), c("depth").alias("hl_depth"), "path_pos")
+    t = labelled.join(levels, ["path", "hl_pos"], "left")
     n837, n835, n277, n278 = (c("txn_set") == x for x in ("837", "835", "277", "278"))
     in_claim, in_line = c("clm_pos").isNotNull(), c("lx_pos").isNotNull()
     after_sbr = in_claim & ~in_line & (c("last_sbr") > c("clm_pos"))
@@ -97,7 +95,7 @@ def _triggers(s: DataFrame, hl: DataFrame) -> DataFrame:
         (n278 & (seg == "HL"), F.concat(F.lit("HL-1000"), F.coalesce(_letter(c("hl_depth")), F.lit("")))),
         # 278 names the NM1 loop under a level by that level's depth letter.
         (n278 & (seg == "NM1") & c("hl_pos").isNotNull(),
-         F.concat(F.lit("NM1-1100"), F.coalesce(_letter(c("cur_depth")), F.lit("")))),
+         F.concat(F.lit("NM1-1100"), F.coalesce(_letter(c("hl_depth")), F.lit("")))),
     ])
     parent = _pick([
         (seg == "HL", c("hl_parent")),
@@ -113,36 +111,46 @@ def _triggers(s: DataFrame, hl: DataFrame) -> DataFrame:
         (n835 & (seg == "CLP"), F.when(c("last_lx") > c("st_pos"), c("last_lx"))),
         (n835 & (seg == "SVC"), c("clp_pos")),
     ])
-    return t.select("path", "seg_pos", "st_pos", "txn_set", loop_id.alias("trigger_loop"),
-                    parent.cast("int").alias("trigger_parent"), "hl_depth", "hl_level")
+    # The loops between a level and the loop opened in it, outermost first.
+    def inside(*positions: str) -> Column:
+        return F.array(*[c(x) for x in positions])
+
+    between = _pick([
+        (n837 & seg.isin("LX", "SBR"), inside("clm_pos")),
+        (n837 & seg.isin("LIN", "SVD", "LQ"), inside("clm_pos", "lx_pos")),
+        (n837 & (seg == "NM1") & after_sbr, inside("clm_pos", "last_sbr")),
+        (n837 & (seg == "NM1") & in_line, inside("clm_pos", "lx_pos")),
+        (n837 & (seg == "NM1") & in_claim, inside("clm_pos")),
+        (n277 & (seg == "SVC") & (c("last_trn") > c("hl_pos")), inside("last_trn")),
+        (n835 & (seg == "CLP") & (c("last_lx") > c("st_pos")), inside("last_lx")),
+        (n835 & (seg == "SVC"), F.when(c("last_lx") > c("st_pos"), inside("last_lx", "clp_pos")).otherwise(inside("clp_pos"))),
+    ], F.array().cast("array<int>"))
+    down = F.when(c("hl_pos").isNull(), F.array().cast("array<int>")).otherwise(F.coalesce("path_pos", F.array("hl_pos")))
+    way = F.when(seg == "HL", down).otherwise(F.concat(down, between, F.array("seg_pos")))
+    opened = F.when(c("st_pos").isNotNull() & loop_id.isNotNull(), F.struct(
+        c("seg_pos").alias("pos"), loop_id.alias("id"), parent.cast("int").alias("parent"), way.cast("array<int>").alias("way")))
+    return t.withColumn("opened", opened)
 
 
 def assign_loops(labelled: DataFrame, hl: DataFrame) -> DataFrame:
     """Every segment with its loop, loop instance (trigger position) and parent loop instance.
 
     Transaction-level segments (ST, BHT, SE, ...) get loop 'transaction' at the ST;
-    envelope segments outside transactions get no loop.
+    envelope segments outside transactions get no loop. loop_path holds the loop's position
+    after those of all loops around it, outermost first.
     """
-    s = labelled
-    trig = _triggers(s, hl)
-    s = s.join(trig.select("path", "seg_pos", "trigger_loop", "trigger_parent"), ["path", "seg_pos"], "left")
+    s = _with_triggers(labelled, hl)
     order = Window.partitionBy("path").orderBy("seg_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opened = F.last(F.when(c("trigger_loop").isNotNull(),
-                           F.struct(c("seg_pos").alias("pos"), c("trigger_loop").alias("id"))), True).over(order)
-    s = s.withColumn("_open", opened)
+    s = s.withColumn("_open", F.last("opened", True).over(order))
     in_txn = c("st_pos").isNotNull()
-    txn_level = c("seg_id").isin("ST", "SE", "PLB") | c("_open").isNull() | (c("_open.pos") < c("st_pos"))
-    loop_id = F.when(~in_txn, F.lit(None)).when(txn_level, F.lit("transaction")).otherwise(c("_open.id"))
-    loop_pos = F.when(~in_txn, F.lit(None)).when(txn_level, c("st_pos")).otherwise(c("_open.pos"))
-    out = s.select("path", "seg_pos", "seg_id", "elements", "comp_sep", "txn_set", "st_pos", "isa_pos", "gs_pos",
-                   loop_id.alias("loop_id"), loop_pos.cast("int").alias("loop_pos"))
-    opened_loops = trig.where(c("trigger_loop").isNotNull())
-    parents = opened_loops.select("path", c("seg_pos").alias("loop_pos"), c("trigger_parent").alias("parent_loop_pos"))
-    parent_ids = opened_loops.select("path", c("seg_pos").alias("parent_loop_pos"),
-                                     c("trigger_loop").alias("parent_loop_id"))
-    out = out.join(parents, ["path", "loop_pos"], "left").join(parent_ids, ["path", "parent_loop_pos"], "left")
-    return out.select("path", "seg_pos", "seg_id", "elements", "comp_sep", "txn_set", "isa_pos", "gs_pos", "st_pos",
-                      "loop_id", "loop_pos", c("parent_loop_id"), c("parent_loop_pos").cast("int").alias("parent_loop_pos"))
+    in_loop = in_txn & ~c("seg_id").isin("ST", "SE", "PLB") & F.coalesce(c("_open.pos") >= c("st_pos"), F.lit(False))
+    out = s.select("path", "seg_pos", "seg_id", "elements", "comp_sep", "txn_set", "isa_pos", "gs_pos", "st_pos",
+                   F.when(in_loop, c("_open.id")).when(in_txn, F.lit("transaction")).alias("loop_id"),
+                   F.when(in_loop, c("_open.pos")).otherwise(c("st_pos")).cast("int").alias("loop_pos"),
+                   F.when(in_loop, c("_open.parent")).alias("parent_loop_pos"), F.when(in_loop, c("_open.way")).alias("loop_path"))
+    parents = s.where(c("opened").isNotNull()).select("path", c("seg_pos").cast("int").alias("parent_loop_pos"), c("opened.id").alias("parent_loop_id"))
+    return out.join(parents, ["path", "parent_loop_pos"], "left").select(
+        *[x for x in out.columns if x not in ("parent_loop_pos", "loop_path")], "parent_loop_id", "parent_loop_pos", "loop_path")
 
 
 def _quote(col: Column) -> Column:
@@ -165,83 +173,44 @@ def segment_object(seg: str = "seg_id", elements: str = "elements", comp_sep: st
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
-def _envelope_object(names: list[str], tail_name: str, tail: Column) -> Column:
-    members = [F.when(F.coalesce(F.get(c("env"), i + 1), F.lit("")) != "",
-                      F.concat(F.lit(f'"{n}":'), _quote(F.get(c("env"), i + 1)))) for i, n in enumerate(names)]
-    return F.concat(F.lit("{"), F.concat_ws(",", *members, F.concat(F.lit(f'"{tail_name}":['), tail, F.lit("]"))),
-                    F.lit("}"))
-
-
-def _joined(items: str = "items") -> Column:
-    return F.array_join(F.transform(F.array_sort(c(items)), lambda x: x["text"]), ",")
+def _envelope_start(names: list[str], held: str) -> Column:
+    """The object of an envelope header, up to the start of the array that it holds."""
+    members = [F.when(F.coalesce(F.get(c("elements"), i + 1), F.lit("")) != "",
+                      F.concat(F.lit(f'"{n}":'), _quote(F.get(c("elements"), i + 1)))) for i, n in enumerate(names)]
+    return F.concat(F.lit("{"), F.concat_ws(",", *members, F.lit(f'"{held}":[')))
 
 
 def nest(loops: DataFrame) -> DataFrame:
     """One nested JSON document per file: {"interchanges": [...]} with groups, transactions and loops.
 
     ``loops`` is the output of :func:`assign_loops`. ISA16 and the trailers are not
-    emitted; empty elements are left out but keep their numbers.
+    emitted; empty elements are left out but keep their numbers. A group outside any
+    interchange and a transaction outside any group are left out with all they hold.
     """
-    # Segment texts are written once; every level and envelope below reads that copy.
-    rows = cut_lineage(loops.withColumn("text", segment_object()).select(
-        "path", "seg_pos", "seg_id", "elements", "isa_pos", "gs_pos", "st_pos", "loop_id", "loop_pos",
-        "parent_loop_pos", "text"))
-    inst = rows.where(c("loop_id").isNotNull() & (c("loop_id") != "transaction") & (c("loop_pos") == c("seg_pos"))) \
-        .select("path", "loop_pos", "loop_id", "parent_loop_pos", "st_pos")
-    # Loop depths: roots are 1, each round gives children of known loops their parent's depth
-    # plus one. Rounds work on loop triggers only and each round's result is written out.
-    depth = cut_lineage(inst.select("path", "loop_pos", "parent_loop_pos", "loop_id", "st_pos",
-                                    F.when(c("parent_loop_pos").isNull(), F.lit(1)).alias("depth")))
-    unknown = depth.where(c("depth").isNull()).count()
-    while unknown:
-        known = depth.where(c("depth").isNotNull()).select("path", c("loop_pos").alias("parent_loop_pos"),
-                                                           c("depth").alias("pd"))
-        depth = cut_lineage(depth.join(known, ["path", "parent_loop_pos"], "left").select(
-            "path", "loop_pos", "parent_loop_pos", "loop_id", "st_pos",
-            F.coalesce(c("depth"), c("pd") + 1).alias("depth")))
-        left = depth.where(c("depth").isNull()).count()
-        if left == unknown:
-            break
-        unknown = left
-    # A loop whose parent is no loop instance stands at the top of its transaction.
-    depth = depth.withColumn("depth", F.coalesce(c("depth"), F.lit(1))) \
-        .withColumn("parent_loop_pos", F.when(c("depth") > 1, c("parent_loop_pos")))
-    top = depth.agg(F.max("depth")).first()[0] or 0
-    # Each loop segment tagged with its loop's depth, written once and filtered per level.
-    own = cut_lineage(rows.where(c("loop_id").isNotNull() & (c("loop_id") != "transaction"))
-                      .join(depth.select("path", "loop_pos", "depth"), ["path", "loop_pos"])
-                      .select("path", "loop_pos", "depth", F.struct(c("seg_pos").alias("pos"), "text").alias("item")))
-    done = None
-    for level in range(top, 0, -1):
-        here = depth.where(c("depth") == level)
-        items = own.where(c("depth") == level).select("path", "loop_pos", "item")
-        if done is not None:
-            items = items.unionByName(done.select("path", c("parent_loop_pos").alias("loop_pos"), "item"))
-        texts = items.groupBy("path", "loop_pos").agg(F.collect_list("item").alias("items")) \
-            .join(here, ["path", "loop_pos"]) \
-            .select("path", "loop_pos", "parent_loop_pos", "st_pos",
-                    F.struct(c("loop_pos").alias("pos"), F.concat(
-                        F.lit('{"'), c("loop_id"), F.lit('_loop":['), _joined(), F.lit("]}")).alias("text"))
-                    .alias("item"))
-        # Deep trees would otherwise end in one plan with a join for every level.
-        done = cut_lineage(texts) if level % 8 == 0 else texts
-    txn_items = rows.where((c("loop_id") == "transaction") & ~c("seg_id").isin("ST", "SE")) \
-        .select("path", "st_pos", F.struct(c("seg_pos").alias("pos"), "text").alias("item"))
-    if done is not None:
-        txn_items = txn_items.unionByName(done.where(c("parent_loop_pos").isNull()).select("path", "st_pos", "item"))
-    st = rows.where(c("seg_id") == "ST").select("path", "st_pos", "gs_pos", c("elements").alias("env"))
-    txn = st.join(txn_items.groupBy("path", "st_pos").agg(F.collect_list("item").alias("items")),
-                  ["path", "st_pos"], "left") \
-        .select("path", "gs_pos", F.struct(c("st_pos").alias("pos"), _envelope_object(
-            ST_FIELDS, "segments", F.coalesce(_joined(), F.lit(""))).alias("text")).alias("item"))
-    gs = rows.where(c("seg_id") == "GS").select("path", c("seg_pos").alias("gs_pos"), "isa_pos", c("elements").alias("env"))
-    grp = gs.join(txn.groupBy("path", "gs_pos").agg(F.collect_list("item").alias("items")), ["path", "gs_pos"], "left") \
-        .select("path", "isa_pos", F.struct(c("gs_pos").alias("pos"), _envelope_object(
-            GS_FIELDS, "transactions", F.coalesce(_joined(), F.lit(""))).alias("text")).alias("item"))
-    isa = rows.where(c("seg_id") == "ISA").select("path", c("seg_pos").alias("isa_pos"), c("elements").alias("env"))
-    icg = isa.join(grp.groupBy("path", "isa_pos").agg(F.collect_list("item").alias("items")),
-                   ["path", "isa_pos"], "left") \
-        .select("path", F.struct(c("isa_pos").alias("pos"), _envelope_object(
-            ISA_FIELDS, "functional_groups", F.coalesce(_joined(), F.lit(""))).alias("text")).alias("item"))
-    return icg.groupBy("path").agg(F.collect_list("item").alias("items")).select(
-        "path", F.concat(F.lit('{"interchanges":['), _joined(), F.lit("]}")).alias("document"))
+    seg, file = c("seg_id"), Window.partitionBy("path")
+    upto = file.orderBy("seg_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A header's own enclosing envelopes hold for all segments under it.
+    rows = loops.withColumn("of_gs", F.last(F.when(seg == "GS", F.struct(c("isa_pos").alias("isa"))), True).over(upto))
+    rows = rows.withColumn("of_st", F.last(F.when(seg == "ST", F.struct(c("of_gs.isa").alias("isa"), c("gs_pos").alias("gs"))), True).over(upto))
+    txn = F.array("of_st.isa", "of_st.gs", "st_pos")
+    opens = seg.isin("ISA", "GS", "ST") | (c("loop_pos") == c("seg_pos"))
+    way = (F.when(seg == "ISA", F.array("seg_pos")).when(seg == "GS", F.array("isa_pos", "seg_pos")).when(seg == "ST", txn)
+           .when((seg != "SE") & (c("loop_id") == "transaction"), F.concat(txn, F.array("seg_pos")))
+           .when(seg != "SE", F.concat(txn, "loop_path", F.when(opens, F.array().cast("array<int>")).otherwise(F.array("seg_pos")))))
+    rows = rows.withColumn("way", way).where(c("way").isNotNull() & ~F.exists("way", lambda x: x.isNull()))
+
+    order = file.orderBy("way")
+    rows = rows.select("path", "way", seg, "elements", "comp_sep", "loop_id", opens.alias("opens"),
+                       (F.size("way") - F.when(opens, 0).otherwise(1)).alias("level"))
+    rows = rows.select("*", F.row_number().over(order).alias("n"), F.lag("level", 1, 0).over(order).alias("level_before"),
+                       F.lag("seg_id").over(order).isin("ISA", "GS", "ST").alias("after_header"))
+    closed = c("level_before") - F.size("way") + 1
+    comma = F.when((c("n") == 1) | (c("after_header") & (closed == 0)), F.lit("")).otherwise(F.lit(","))
+    text = (F.when(seg == "ISA", _envelope_start(ISA_FIELDS, "functional_groups")).when(seg == "GS", _envelope_start(GS_FIELDS, "transactions"))
+            .when(seg == "ST", _envelope_start(ST_FIELDS, "segments"))
+            .when(c("opens"), F.concat(F.lit('{"'), c("loop_id"), F.lit('_loop":['), segment_object())).otherwise(segment_object()))
+    # Every envelope and loop ends in the same two brackets.
+    items = rows.select("path", F.struct("n", F.concat(F.repeat(F.lit("]}"), closed), comma, text).alias("text"), "level").alias("item"))
+    joined = items.groupBy("path").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    return joined.select("path", F.concat(
+        F.lit('{"interchanges":['), F.array_join("items.text", ""), F.repeat(F.lit("]}"), F.element_at("items", -1)["level"]), F.lit("]}")).alias("document"))

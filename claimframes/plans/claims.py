@@ -206,7 +206,7 @@ def subscribers(d: Decoded) -> DataFrame:
 def dependents(d: Decoded) -> DataFrame:
     """One row per dependent patient level (HL 23), linked to its subscriber."""
     rows = _person_level(d, "23", "QC")
-    tree = d.hl.select("path", "hl_pos", c("parent_pos").alias("subscriber_hl_pos"))
+    tree = d.hl_links.select("path", "hl_pos", c("parent_pos").alias("subscriber_hl_pos"))
     subs = subscribers(d).select("path", c("hl_pos").alias("subscriber_hl_pos"),
                                  c("member_id").alias("subscriber_member_id"))
     out = rows.join(tree, ["path", "hl_pos"], "left").join(subs, ["path", "subscriber_hl_pos"], "left")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimframes.operators.decode import files_with, segments
 from claimframes.operators.envelopes import label, transactions
 from claimframes.operators.faults import envelope_check, sound
-from claimframes.operators.hl_tree import hl_tree
+from claimframes.operators.hl_tree import hl_links, hl_tree
 from claimframes.session import cut_lineage
 from claimframes.sources.tables import read_inbound
 
@@ -56,18 +56,23 @@ class Decoded:
         """Labelled segments, kept once (see ``reuse``) for every table built from them."""
         return self._keep(label(self.segments))
 
+    @cached_property
+    def hl_links(self) -> DataFrame:
+        """Each HL with its direct parent; enough to judge files, and to find parents in sound ones."""
+        return hl_links(self.labelled)
+
     @cached_property
     def hl(self) -> DataFrame:
         return hl_tree(self.labelled)
 
     @cached_property
     def faults(self) -> DataFrame:
-        return envelope_check(self.inbound.select("path", "folder", "payload"), self.labelled, self.hl)
+        return envelope_check(self.inbound.select("path", "folder", "payload"), self.labelled, self.hl_links)
 
     @cached_property
     def sound(self) -> DataFrame:
         """Labelled segments of files without structural faults (kept as above)."""
-        return self._keep(sound(self.labelled, self.hl))
+        return self._keep(sound(self.labelled, self.hl_links))
 
     @cached_property
     def sound_transactions(self) -> DataFrame:
