@@ -1,12 +1,14 @@
 """Runnable jobs: each takes a session and the folder holding the landed tables.
 
 The folder holds one Parquet dataset per table (``edi_inbound.parquet``,
-``trading_partners.parquet``, ``claim_ledger.parquet``, ...). Every job returns a lazy
-DataFrame; nothing runs until the caller writes or collects it.
+``trading_partners.parquet``, ``claim_ledger.parquet``, ...). Jobs that write output of their
+own, load a database, run a stream or work in rounds do so when called; the others return a
+lazy DataFrame.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -87,8 +89,15 @@ def _output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def convert_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return convert.convert_and_quarantine(_d(spark, tables_dir), _output_dir(spark, "converted"))
+def lasting_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The output folder that all runs of a job over the same tables share, so that a rerun replaces it."""
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return os.path.join(shared, f"{name}-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}")
+
+
+def convert_and_quarantine(spark: SparkSession, tables_dir: str, folders: list[str] | None = None) -> DataFrame:
+    """Convert all landed files, or those of the type folders named; earlier output of these types is replaced."""
+    return convert.convert_and_quarantine(_d(spark, tables_dir), lasting_dir(spark, tables_dir, "converted"), folders)
 
 
 def edi_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 INBOUND_COLUMNS = ("path", "folder", "partner_id", "payload", "size_bytes", "modified_at")
 
@@ -28,22 +27,10 @@ def read_inbound(spark: SparkSession, tables_dir: str, columns: tuple[str, ...]
     return read_table(spark, tables_dir, "edi_inbound", columns)
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files at any depth under a folder, whatever their extension: path, folder, payload, size_bytes.
+def read_json(spark: SparkSession, folder: str, schema: str | None = None, by_line: bool = False) -> DataFrame:
+    """A folder of JSON documents with the given or the inferred schema.
 
-    ``path`` is relative to the root and ``folder`` is the one below ``inbound``, if any. A file is
-    one value, line breaks included. Spark passes over files of zero bytes and those whose names begin
-    with a dot or an underscore, so they give no row.
+    A file is one document, which may run over several lines, or has one on each line (``by_line``).
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
-    base = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    path = F.substr("path", F.lit(len(base) + 2))
-    return files.select(path.alias("path"), F.nullif(F.regexp_extract(path, "(?:^|/)inbound/([^/]+)/", 1), F.lit("")).alias("folder"),
-                        F.col("content").cast("string").alias("payload"), F.col("length").alias("size_bytes"))
-
-
-def read_json(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """A folder of JSON documents, one or more lines each, with the given or the inferred schema."""
-    reader = spark.read.option("multiLine", "true").option("recursiveFileLookup", "true")
+    reader = spark.read.option("multiLine", str(not by_line).lower()).option("recursiveFileLookup", "true")
     return (reader.schema(schema) if schema else reader).json(folder)

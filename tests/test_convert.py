@@ -1,11 +1,13 @@
 """Converting files to nested JSON, the quarantine of malformed files, and reruns."""
 
+import hashlib
 import json
 import os
 import tempfile
 
 from claimframes.plans import convert, warehouse
 from claimframes.plans.decoded import Decoded
+from claimframes.sources.tables import read_json
 from tests.samples import INBOUND_SCHEMA, INSTITUTIONAL, REMITTANCE, text
 
 BAD_COUNT = [s if not s.startswith("SE*") else "SE*18*0041" for s in INSTITUTIONAL]
@@ -45,15 +47,25 @@ def test_outcomes_documents_and_quarantine(spark):
     assert report["inbound/835/TP2/20240202/junk.edi"].error_codes == ["not_x12"]
     assert report["inbound/835/TP2/20240201/r.x12"].error_codes == []
 
-    docs = {r.source_path: r for r in spark.read.parquet(os.path.join(out, "converted")).collect()}
-    assert set(docs) == {p for p, r in report.items() if r.status == "converted"}
-    remit = json.loads(docs["inbound/835/TP2/20240201/r.x12"].json_text)
-    (icg,) = remit["interchanges"]
+    area = os.path.join(out, "converted")
+    manifest = {r.path: r for r in convert.written_documents(spark, out).collect()}
+    assert set(manifest) == {p for p, r in report.items() if r.status == "converted"}
+    texts = {hashlib.sha256(r.value.encode()).hexdigest(): r.value for r in spark.read.text(area).collect()}
+    docs = {path: json.loads(texts[r.sha256]) for path, r in manifest.items()}
+    assert all(r.folder == path.split("/")[1] and f"/folder={r.folder}/" in r.file for path, r in manifest.items())
+    (icg,) = docs["inbound/835/TP2/20240201/r.x12"]["interchanges"]
     assert icg["ISA_06_SenderId"] == "FERNPLAN       " and icg["ISA_13_InterchangeControlNumber"] == "000000042"
     (txn,) = icg["functional_groups"][0]["transactions"]
     assert txn["ST_02_TransactionSetControlNumber"] == "0042" and "ST_03_ImplementationConventionReference" not in txn
-    assert docs["inbound/835/TP2/20240201/r.x12"].name == "outputs/835/r.json"
-    assert docs["inbound/837I/TP1/20240115/a.edi"].json_text == docs["inbound/837I/TP1/20240115/a_copy.EDI"].json_text
+
+    # Read back as a folder of JSON documents, the trees are the same, less fields that others have.
+    def bare(value):
+        if isinstance(value, list):
+            return [bare(x) for x in value]
+        return {k: bare(v) for k, v in value.items() if v is not None} if isinstance(value, dict) else value
+
+    read = [bare(r.asDict(recursive=True)) for r in read_json(spark, area, by_line=True).drop("folder").collect()]
+    assert sorted(map(json.dumps, (dict(sorted(x.items())) for x in map(sorted_tree, read)))) == sorted(json.dumps(sorted_tree(x)) for x in docs.values())
 
     quarantined = {r.source_path: r for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
     originals = {r.path: r.payload for r in inbound.collect()}
@@ -64,6 +76,27 @@ def test_outcomes_documents_and_quarantine(spark):
     assert bad["inbound/837I/TP1/20240116/bad.txt"] == "count_mismatch"
 
 
+def sorted_tree(value):
+    if isinstance(value, dict):
+        return {k: sorted_tree(value[k]) for k in sorted(value)}
+    return [sorted_tree(x) for x in value] if isinstance(value, list) else value
+
+
+def test_one_type_is_replaced_and_others_stay(spark):
+    inbound = _inbound(spark)
+    out = tempfile.mkdtemp(prefix="convert-test-")
+    convert.convert_and_quarantine(Decoded(inbound, reuse="none"), out)
+    kept = [f for f in _files(out) if "folder=837I" in f]
+    for _ in range(2):  # the sound remittance is gone; the type has no document left
+        convert.convert_and_quarantine(Decoded(inbound.where("path NOT LIKE '%r.x12'"), reuse="none"), out, ["835", "277"], run=2)
+        found = {(r.path.split("/")[-1], r.run) for r in convert.written_documents(spark, out).collect()}
+        assert found == {("a.edi", 1), ("a_copy.EDI", 1)}
+        assert [f for f in _files(out) if "folder=837I" in f] == kept
+        assert spark.read.text(os.path.join(out, "converted")).count() == 2
+        outcomes = spark.read.schema(convert.OUTCOME_SCHEMA).parquet(os.path.join(out, "outcomes"))
+        assert {r.path.split("/")[-1] for r in outcomes.where("folder = '835'").collect()} == {"junk.edi"}
+
+
 def test_rerun_replaces_output(spark):
     inbound = _inbound(spark)
     out = tempfile.mkdtemp(prefix="convert-test-")
@@ -71,7 +104,7 @@ def test_rerun_replaces_output(spark):
     files_first = len(_files(out))
     second = sorted(convert.convert_and_quarantine(Decoded(inbound, reuse="none"), out).collect())
     assert first == second
-    assert spark.read.parquet(os.path.join(out, "converted")).count() == 3
+    assert spark.read.text(os.path.join(out, "converted")).count() == 3
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 3
     assert len(_files(out)) == files_first
 

@@ -7,7 +7,8 @@ from claimframes.operators.decode import files_with
 from claimframes.operators.unnest import unnest_path
 from claimframes.plans.common import dates
 from claimframes.plans.decoded import Decoded
-from claimframes.sources.tables import read_json, read_tree
+from claimframes.sources.tables import read_json
+from claimframes.sources.trees import read_tree
 from tests.samples import INBOUND_SCHEMA, INSTITUTIONAL, REMITTANCE, inbound_rows, render, text
 
 
@@ -46,12 +47,15 @@ def test_unnesting_keeps_empty_arrays_and_clashing_names(spark):
 
 
 def test_folder_trees_are_read_whole(spark, tmp_path):
-    files = {"inbound/837/a b%20.edi": "ISA*é\r\nend\n", "inbound/837I/deep/x": "", "inbound/835/y.txt": "one"}
+    files = {"inbound/837/a b%20.edi": "ISA*é\r\nend\n", "inbound/837I/deep/x": "", "inbound/835/y.txt": "one",
+             "inbound/835/.late": "two", "inbound/_x/_y/z": "three", "inbound/278/_none": "", "top.edi": "four"}
     for name, payload in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(payload.encode())
     found = {r.path: (r.folder, r.payload, r.size_bytes) for r in read_tree(spark, str(tmp_path)).collect()}
-    assert found == {name: (name.split("/")[1], payload, len(payload.encode())) for name, payload in files.items() if payload}
+    assert found == {name: (name.split("/")[1] if "/" in name else None, payload, len(payload.encode())) for name, payload in files.items()}
+    (tmp_path / "none").mkdir()
+    assert read_tree(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_json_folders_take_a_schema_or_infer_one(spark, tmp_path):
