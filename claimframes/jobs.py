@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimframes.operators import decode, envelopes, json_docs, loops
+from claimframes.operators import decode, envelopes, json_docs, loops, unnest
 from claimframes.plans import (acks, analytics, claims, common, convert, episodes, fees, ledger, remits, reports,
                                reviews, risk, warehouse)
 from claimframes.plans.decoded import Decoded
@@ -351,6 +351,17 @@ def field_census(spark, tables_dir):
     return json_docs.field_census(_converted(spark, tables_dir))
 
 
+CLAIM_PAYMENT_PATH = ["interchanges", "functional_groups", "transactions", "segments", "LX-2000_loop", "CLP-2100_loop"]
+CLAIM_PAYMENT_FIELDS = {"guide": ("functional_groups", "GS_08_Version"), "transaction_number": ("transactions", "ST_02_TransactionSetControlNumber"),
+                        "claim_id": ("CLP-2100_loop", "CLP_01"), "status": ("CLP-2100_loop", "CLP_02"), "paid": ("CLP-2100_loop", "CLP_04")}
+
+
+def unnest_path(spark: SparkSession, tables_dir: str, outer: bool = True) -> DataFrame:
+    """Converted documents flattened down to the claims paid; documents and elements without any stay, if ``outer``."""
+    docs = json_docs.valid_documents(_converted(spark, tables_dir)).select("path", "json_text")
+    return unnest.unnest_json(docs, "json_text", CLAIM_PAYMENT_PATH, CLAIM_PAYMENT_FIELDS, outer)
+
+
 def flatten_converted_json(spark, tables_dir):
     return json_docs.flatten_converted_json(_converted(spark, tables_dir))
 
@@ -385,12 +396,14 @@ def denial_risk_model(spark, tables_dir):
 
 def _fee_rows(spark, tables_dir):
     books = read_table(spark, tables_dir, "fee_workbooks", ("path", "content"))
-    rows, _ = excel.read_excel(books, "Fees", fees.FEE_SCHEMA)
-    return rows
+    return excel.read_excel(books, "Fees", fees.FEE_SCHEMA)
 
 
-def excel_read_workbooks(spark, tables_dir):
-    return _fee_rows(spark, tables_dir)
+def excel_read_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fees of all readable workbooks; the others are listed with the reason in the job's lasting folder ``unreadable-workbooks``."""
+    rows, rejects = _fee_rows(spark, tables_dir)
+    rejects.write.mode("overwrite").parquet(lasting_dir(spark, tables_dir, "unreadable-workbooks"))
+    return rows
 
 
 def excel_write_workbooks(spark, tables_dir):
@@ -400,7 +413,7 @@ def excel_write_workbooks(spark, tables_dir):
 
 
 def fee_schedule_check(spark, tables_dir):
-    return fees.fee_schedule_check(_d(spark, tables_dir, "835"), _fee_rows(spark, tables_dir),
+    return fees.fee_schedule_check(_d(spark, tables_dir, "835"), _fee_rows(spark, tables_dir)[0],
                                    read_table(spark, tables_dir, "trading_partners"))
 
 
@@ -434,25 +447,35 @@ def jdbc_query_read(spark, tables_dir):
     return jdbc.read_jdbc(spark, conn, QUERY_INSTANCE, "ledger_id BIGINT, paid_amount DECIMAL(18,2)")
 
 
-def jdbc_partitioned_read(spark, tables_dir):
+def _whole_table(spark, conn, table):
+    return _typed_ledger(jdbc.read_jdbc_partitioned(spark, conn, f"SELECT * FROM {table}", "ledger_id", custom_schema=jdbc.LEDGER_SCHEMA_OVERRIDE))
+
+
+def jdbc_partitioned_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger read in parallel, once with bounds that set no stride and once without any; both must agree."""
     conn = _loaded_ledger(spark, tables_dir)
-    df = jdbc.read_jdbc_partitioned(spark, conn, "SELECT * FROM claim_ledger", "ledger_id", 1, 1, 100,
-                                    custom_schema=jdbc.LEDGER_SCHEMA_OVERRIDE)
-    return _typed_ledger(df)
+    equal = jdbc.read_jdbc_partitioned(spark, conn, "SELECT * FROM claim_ledger", "ledger_id", 1, 1, 100,
+                                       custom_schema=jdbc.LEDGER_SCHEMA_OVERRIDE)
+    omitted = _whole_table(spark, conn, "claim_ledger")
+    totals = [df.agg(F.count("*"), F.sum("ledger_id"), F.sum("paid_amount")).first() for df in (equal, omitted)]
+    if totals[0] != totals[1]:
+        raise RuntimeError(f"the two reads differ: {totals}")
+    return omitted
 
 
-def jdbc_write_table(spark, tables_dir):
+def jdbc_write_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger written to a new table, appended once more, and read back."""
     conn = _database(spark)
     rows = _ledger(spark, tables_dir)
     jdbc.write_jdbc(rows, conn, "ledger_copy", mode="overwrite", column_types=jdbc.LEDGER_COLUMN_TYPES)
-    jdbc.write_jdbc(rows, conn, "ledger_copy", mode="append")
-    return _typed_ledger(jdbc.read_jdbc(spark, conn, "SELECT * FROM ledger_copy", jdbc.LEDGER_SCHEMA_OVERRIDE))
+    jdbc.append_once(rows, conn, "ledger_copy", column_types=jdbc.LEDGER_COLUMN_TYPES)
+    return _whole_table(spark, conn, "ledger_copy")
 
 
 def ledger_staged_upsert(spark, tables_dir):
     conn = _loaded_ledger(spark, tables_dir, column_types=None)
     jdbc.staged_upsert("claim_ledger", ledger.winning_changes(_changes(spark, tables_dir)), conn)
-    return _typed_ledger(jdbc.read_jdbc(spark, conn, "SELECT * FROM claim_ledger", jdbc.LEDGER_SCHEMA_OVERRIDE))
+    return _whole_table(spark, conn, "claim_ledger")
 
 
 # Streams (fed from the tables through a landing folder, run to the end, restarted once)
