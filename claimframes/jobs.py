@@ -513,7 +513,8 @@ def stream_payer_daily_totals(spark, tables_dir):
 def ledger_changes_stream_merge(spark, tables_dir):
     changes = _changes(spark, tables_dir)
     landing, out, ckpt = _stream_dirs(spark, "ledger")
-    files = _streamed(spark, changes, landing, "change_id")
+    files = _streamed(spark, changes, landing, None)
+    stream_jobs.start_ledger(_ledger(spark, tables_dir), out)
     for _ in range(2):
         stream_jobs.ledger_merge_stream(spark, landing, out, ckpt, changes.schema, files_per_batch=files)
-    return stream_jobs.merged_ledger(spark, _ledger(spark, tables_dir), out)
+    return stream_jobs.merged_ledger(spark, out)

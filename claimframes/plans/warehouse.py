@@ -4,7 +4,8 @@ The labelled and sound segments are written to the checkpoint folder once (``Dec
 with ``reuse="checkpoint"``); every table below is built from those copies, so a lost
 executor re-reads them instead of re-splitting the files. Tables that span several
 transaction types (segments, loops, nested documents, rejects) are partitioned by type
-folder; the typed tables are one type each and get a folder of their own.
+folder, as are the typed tables that take rows from every type; the others are of one type
+each and get a folder of their own.
 """
 
 from __future__ import annotations
@@ -57,6 +58,10 @@ TYPED_TABLES: dict[str, Callable[[Decoded], DataFrame]] = {
 }
 
 
+# Typed tables whose rows come from files of every type.
+SHARED_TABLES = ("parties", "contacts", "reference_ids", "dates", "amounts")
+
+
 def _with_folder(d: Decoded, df: DataFrame) -> DataFrame:
     if "folder" in df.columns:
         return df
@@ -81,15 +86,15 @@ def edi_to_tables(d: Decoded, out_dir: str, typed: dict[str, Callable[[Decoded],
     """Write every table under ``out_dir/<table>/`` (overwriting) and return (table, rows) as written."""
     spark = d.inbound.sparkSession
     written = []
+
+    def write(name: str, df: DataFrame, by_type: bool) -> None:
+        writer, target = df.write.mode("overwrite"), os.path.join(out_dir, name)
+        (writer.partitionBy("folder") if by_type else writer).parquet(target)
+        written.append((name, spark.read.schema(df.schema).parquet(target)))
+
     for name, df in by_type_tables(d).items():
-        target = os.path.join(out_dir, name)
-        df.write.mode("overwrite").partitionBy("folder").parquet(target)
-        written.append((name, target))
+        write(name, df, True)
     for name, build in (typed or TYPED_TABLES).items():
-        target = os.path.join(out_dir, name)
-        build(d).write.mode("overwrite").parquet(target)
-        written.append((name, target))
-    counts = [spark.read.parquet(target).groupBy().count().select(F.lit(name).alias("table"),
-                                                                   c("count").alias("rows"))
-              for name, target in written]
+        write(name, _with_folder(d, build(d)) if name in SHARED_TABLES else build(d), name in SHARED_TABLES)
+    counts = [df.groupBy().count().select(F.lit(name).alias("table"), c("count").alias("rows")) for name, df in written]
     return reduce(DataFrame.unionByName, counts)

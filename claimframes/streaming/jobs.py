@@ -5,8 +5,8 @@ checkpoint folder and can be stopped and started again at any point: the source
 every file to exactly one committed micro-batch, and every write a micro-batch makes is
 keyed by its batch id, so a batch replayed after a failure overwrites its own output
 instead of adding to it. Per-file decoding uses row windows, which streams refuse, so
-it runs on each micro-batch inside ``foreachBatch``; running totals and per-row winners
-are streaming aggregations whose state lives in the checkpoint.
+it runs on each micro-batch inside ``foreachBatch``, as does the merge into the ledger; running
+totals are streaming aggregations whose state lives in the checkpoint.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimframes.plans import claims, remits
+from claimframes.plans import claims, convert, remits
 from claimframes.plans.decoded import Decoded
-from claimframes.plans.ledger import apply_changes, distinct_changes
+from claimframes.plans.ledger import LEDGER_COLUMNS, changed_rows
 
 c = F.col
 
 
-def land(df: DataFrame, landing_dir: str, order: str, n_files: int) -> None:
-    """Write a table into a landing folder as ``n_files`` files in ``order`` (for feeding a stream)."""
-    df.repartitionByRange(n_files, order).sortWithinPartitions(order).write.mode("append").parquet(landing_dir)
+def land(df: DataFrame, landing_dir: str, order: str | None, n_files: int) -> None:
+    """Write a table into a landing folder as ``n_files`` files by ``order``, or as the table stands (for feeding a stream)."""
+    name = order or "_place"
+    rows = df if order else df.withColumn(name, F.monotonically_increasing_id())
+    rows.repartitionByRange(n_files, name).sortWithinPartitions(name).select(*df.columns).write.mode("append").parquet(landing_dir)
 
 
 def _source(spark: SparkSession, landing_dir: str, schema, files_per_batch: int) -> DataFrame:
@@ -39,24 +41,17 @@ def _run(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _outcomes(inbound: DataFrame) -> DataFrame:
-    d = Decoded(inbound, reuse="none")
-    codes = d.faults.groupBy("path").agg(F.array_sort(F.collect_set("error_code")).alias("error_codes"))
-    out = inbound.select("path", "folder").join(codes, "path", "left")
-    return out.select("path", "folder",
-                      F.when(c("error_codes").isNull(), F.lit("converted")).otherwise(F.lit("quarantined"))
-                      .alias("status"),
-                      F.coalesce(c("error_codes"), F.array().cast("array<string>")).alias("error_codes"))
-
-
 def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, schema,
                   files_per_batch: int = 1) -> None:
-    """Decode landed X12 files batch by batch: file outcomes, and claim and remittance tables."""
+    """Decode landed X12 files batch by batch: file outcomes, claim and remittance tables, and copies of malformed files."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             d = Decoded(batch, reuse="persist")
-            tables = {"outcomes": _outcomes(batch), "claims": claims.all_claims(d),
+            outcomes = convert.outcomes(d)
+            bad = outcomes.where(c("status") == "quarantined").select("path", "error_codes")
+            copies = batch.select("path", "folder", F.encode(F.coalesce("payload", F.lit("")), "UTF-8").alias("payload")).join(bad, "path")
+            tables = {"outcomes": outcomes, "quarantine": copies, "claims": claims.all_claims(d),
                       "lines": claims.all_lines(d), "claim_payments": remits.claim_payments(d)}
             for name, table in tables.items():
                 table.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch_id={batch_id}"))
@@ -116,25 +111,55 @@ def payer_totals(spark: SparkSession, out_dir: str) -> DataFrame:
                     F.coalesce(c("total_paid"), F.lit(0)).cast("decimal(18,2)").alias("total_paid"))
 
 
-def ledger_merge_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, schema,
+BUCKETS = 64
+NEW_COLUMNS = ("op", "claim_id", "claim_status", "paid_amount", "changed_at", "change_id")
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("ledger_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def start_ledger(ledger: DataFrame, target: str) -> None:
+    """Make the target table of a merge from the ledger as it stands; a target that is there already stays."""
+    spark = ledger.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(target, "_SUCCESS"))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return
+    types = {"op": "string", "claim_id": "string", "claim_status": "string", "paid_amount": "decimal(18,2)", "changed_at": "timestamp_ntz", "change_id": "long"}
+    rows = ledger.select(*LEDGER_COLUMNS, F.lit(True).alias("is_posted"), *[F.lit(None).cast(types[x]).alias("new_" + x) for x in NEW_COLUMNS], _bucket())
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(target)
+
+
+def ledger_merge_stream(spark: SparkSession, landing_dir: str, target: str, checkpoint: str, schema,
                         files_per_batch: int = 1) -> None:
-    """Keep, per ledger row, the winning change seen so far (streaming state), republished each batch.
+    """Merge the change feed into the target table, one micro-batch after the other.
 
-    A change wins with the latest changed_at, then the greater change_id, so repeats and
-    late changes older than an applied one change nothing whatever batch they arrive in.
+    The target keeps each row as first posted next to the change that decides it: the one with
+    the latest changed_at, then the greatest change_id. Repeats and late changes therefore alter
+    nothing, whatever batch they arrive in, nor does a batch that is merged again after a stop. Only
+    the parts of the table that a batch touches are written again.
     """
-    changes = _source(spark, landing_dir, schema, files_per_batch)
-    winners = changes.groupBy("ledger_id").agg(
-        F.max_by(F.struct("change_id", "op", "claim_id", "claim_status", "paid_amount", "changed_at", "source"),
-                 F.struct("changed_at", "change_id")).alias("w")).select("ledger_id", "w.*")
+    rows_schema = spark.read.parquet(target).schema
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "winners"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        order = F.struct("changed_at", "change_id")
+        new = batch.groupBy("ledger_id").agg(F.max_by(F.struct(*NEW_COLUMNS), order).alias("change")).select("*", _bucket())
+        new = new.persist()
+        try:
+            touched = [row.bucket for row in new.select("bucket").distinct().collect()]
+            rows = spark.read.schema(rows_schema).parquet(target).where(c("bucket").isin(touched))
+            merged = rows.join(new, ["ledger_id", "bucket"], "full_outer")
+            later = c("change").isNotNull() & (c("new_change_id").isNull() | (
+                F.struct("change.changed_at", "change.change_id") > F.struct(c("new_changed_at").alias("changed_at"), c("new_change_id").alias("change_id"))))
+            decided = {"new_" + x: F.when(later, c("change")[x]).otherwise(c("new_" + x)) for x in NEW_COLUMNS}
+            merged.select(*[decided[x].alias(x) if x in decided else c(x) for x in rows_schema.fieldNames()]) \
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
+        finally:
+            new.unpersist()
 
-    _run(winners.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(_source(spark, landing_dir, schema, files_per_batch).writeStream.foreachBatch(merge), checkpoint)
 
 
-def merged_ledger(spark: SparkSession, ledger: DataFrame, out_dir: str) -> DataFrame:
-    """The target ledger: the original rows with every row's winning change applied."""
-    winners = spark.read.parquet(os.path.join(out_dir, "winners"))
-    return apply_changes(ledger, distinct_changes(winners))
+def merged_ledger(spark: SparkSession, target: str) -> DataFrame:
+    """The ledger with all changes merged so far."""
+    return changed_rows(spark.read.parquet(target))

@@ -113,7 +113,8 @@ def test_tables_written_by_type(spark):
     inbound = _inbound(spark)
     out = tempfile.mkdtemp(prefix="tables-test-")
     typed = {"institutional_lines": warehouse.TYPED_TABLES["institutional_lines"],
-             "adjustments": warehouse.TYPED_TABLES["adjustments"]}
+             "adjustments": warehouse.TYPED_TABLES["adjustments"], "amounts": warehouse.TYPED_TABLES["amounts"],
+             "contacts": warehouse.TYPED_TABLES["contacts"], "parties": warehouse.TYPED_TABLES["parties"]}
     counts = {r.table: r.rows for r in warehouse.edi_to_tables(Decoded(inbound, reuse="none"), out, typed).collect()}
     n_segments = 3 * len(INSTITUTIONAL) + len(REMITTANCE)
     assert counts["segments"] == n_segments and counts["loops"] == n_segments
@@ -121,3 +122,5 @@ def test_tables_written_by_type(spark):
     assert counts["rejects"] == 3
     folders = sorted(n for n in os.listdir(os.path.join(out, "segments")) if n.startswith("folder="))
     assert folders == ["folder=835", "folder=837I"]
+    assert {n for n in os.listdir(os.path.join(out, "parties")) if n.startswith("folder=")} == set(folders)
+    assert counts["parties"] == 2 * 5 + 3
