@@ -146,8 +146,7 @@ def professional_lines(d: Decoded) -> DataFrame:
         "path", c("lx_pos").cast("int").alias("lx_pos"), c("clm_pos").cast("int").alias("clm_pos"),
         "claim_id", to_int(F.get(c("lx"), 1)).alias("line_no"),
         part(sv101, 1).alias("procedure_qualifier"), part(sv101, 2).alias("procedure_code"),
-        F.when(sv.isNotNull(), parts_from(sv101, 3, 6)).otherwise(F.array().cast("array<string>"))
-        .alias("modifiers"),
+        F.when(sv.isNotNull(), parts_from(sv101, 3, 6)).alias("modifiers"),
         amount(F.get(sv, 2)).alias("charge"), g("sv", 3).alias("unit_basis"),
         quantity(F.get(sv, 4)).alias("units"),
         F.when(sv.isNotNull(), pointers).alias("diagnosis_pointers"),
