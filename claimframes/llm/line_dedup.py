@@ -53,7 +53,8 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_do
     rows = rows.join(gone, (F.col("id") == F.col("doc_id")) & (F.col("of") == F.col("version")), "left")
     text = F.coalesce(F.col("row.text"), F.lit(""))
     split = F.split(text, "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "gone")
-    text = F.when(F.col("gone").isNull(), text).otherwise(F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n"))
+    # Lines and their places meet as the items of one list, so that the text is split once, not for each line.
+    kept = F.transform(F.array(split), lambda x: F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), "gone"), lambda i: F.get(x, i)))
+    text = F.when(F.col("gone").isNull(), text).otherwise(F.array_join(F.get(kept, F.lit(0)), "\n"))
     same = [F.col("row")[name].alias(name) if name != "text" else text.alias(name) for name in documents.columns if name not in ("n_lines", "n_dropped")]
     return rows.select(*same, F.size(split).cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
