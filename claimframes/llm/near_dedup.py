@@ -29,7 +29,7 @@ WORDS = 5
 BANDS, ROWS = 20, 6
 SIMILARITY = 0.8
 TURNS = 2
-STEP_CHARS = 1 << 20
+STEP_CHARS = 1 << 18
 
 
 def shingles(texts: list[str], words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

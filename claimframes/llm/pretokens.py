@@ -37,8 +37,7 @@ def kinds_of(signs: np.ndarray) -> np.ndarray:
     return _classes()[signs]
 
 
-@cache
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _new_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2**64."""
     base = 0x9E3779B97F4A7C15
     up, down = np.full(n, base, np.uint64), np.full(n, pow(base, -1, 1 << 64), np.uint64)
@@ -46,9 +45,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+@cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(1 << 20)
+
+
 def stretch_keys(signs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each stretch of the signs; equal stretches have equal keys anywhere."""
-    up, down = _powers(1 << int(len(signs) + 1).bit_length())
+    up, down = _kept_powers() if len(signs) < 1 << 20 else _new_powers(len(signs) + 1)
     sums = np.zeros(len(signs) + 1, np.uint64)
     np.cumsum((signs + np.uint64(1)) * up[:len(signs)], out=sums[1:])
     return (sums[ends] - sums[starts]) * down[starts]
