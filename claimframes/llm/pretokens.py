@@ -158,7 +158,7 @@ class WordEncoder:
     again since then are forgotten, so frequent words stay and memory is bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], specials: tuple[str, ...] = (), most: int = 200_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], specials: tuple[str, ...] = (), most: int = 100_000):
         self.encode, self.specials, self.most = encode, specials, most
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}

@@ -28,7 +28,7 @@ PASSAGE = 3  # words
 SAMPLE = 1500  # documents of each label to train on, about
 PRIOR = 3  # texts that each slot is taken to be in besides those seen, of either label as often as all texts are
 PENALTY = 0.003  # on a slot's squared vector, as a share of what one text of the rarer label weighs
-REMEMBERED = 200_000  # words
+REMEMBERED = 100_000  # words
 
 
 def pieces(word: str) -> list[int]:
