@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimframes.llm.bpe_stream import byte_signs
-from claimframes.llm.pretokens import WordEncoder
+from claimframes.llm.pretokens import WordEncoder, ragged
 from claimframes.llm.shared import new_folder, portions, written
 from claimframes.session import ship_package
 
@@ -30,23 +30,42 @@ LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control i
 PLACES = np.arange(4)
 
 
-def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """(control bytes, data bytes) of an array of 32-bit ranks."""
+def _quads(sizes: np.ndarray) -> np.ndarray:
+    """The place of each id when every run of ids begins with a control byte of its own."""
+    filled = -(-sizes // 4) * 4
+    return ragged(np.cumsum(filled) - filled, sizes)
+
+
+def pack(ranks: np.ndarray, sizes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(control bytes, data bytes, where the data of each run ends) of 32-bit ranks, in one run or in runs of the given sizes."""
+    sizes = np.array([len(ranks)]) if sizes is None else sizes
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    fours = np.zeros((-(-len(ranks) // 4), 4), np.uint8)
-    fours.ravel()[:len(ranks)] = extra
+    fours = np.zeros(int((-(-sizes // 4) * 4).sum()), np.uint8)
+    fours[_quads(sizes)] = extra
     data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[PLACES <= extra[:, None]]
-    return (fours << np.uint8([0, 2, 4, 6])).sum(1, dtype=np.uint8).tobytes(), data.tobytes()
+    ends = np.cumsum(np.concatenate([[0], extra + np.int64(1)]))[np.cumsum(sizes)]
+    return (fours.reshape(-1, 4) << np.uint8([0, 2, 4, 6])).sum(1, dtype=np.uint8), data, ends
 
 
-def unpack(n: int, control: bytes, data: bytes) -> np.ndarray:
-    """The n ranks that `pack` wrote."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
-    spread = np.zeros((n, 4), np.uint8)
-    spread[PLACES < lengths[:, None]] = np.frombuffer(data, np.uint8)
+def unpack(sizes: np.ndarray, control: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The ranks that `pack` wrote, run after run."""
+    lengths = LENGTHS[control].ravel()[_quads(sizes)]
+    spread = np.zeros((len(lengths), 4), np.uint8)
+    spread[PLACES < lengths[:, None]] = data
     return spread.view("<u4").ravel()
 
 
+def _joined(values: pa.Array, kind: str = "u1") -> np.ndarray:
+    """The bytes of all values, one after the other, as numbers."""
+    return np.frombuffer(b"".join(values.to_pylist()), kind)
+
+
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Values that follow each other in `data`, each up to its end."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 @lru_cache(1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
     from tokenizers import Tokenizer
@@ -87,11 +106,10 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column(0):
-                new = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(counts))
-                new[:len(counts)] += counts
-                counts = new
+        for batch in portions(batches, "ids"):
+            new = np.bincount(_joined(batch.column(0), kind), minlength=len(counts))
+            new[:len(counts)] += counts
+            counts = new
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["token_id", "n"])
 
@@ -106,11 +124,12 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, folder:
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = 0
-        for batch in batches:
+        for batch in portions(batches, "ids"):
             sizes = pa.compute.binary_length(batch["ids"]).to_numpy() // np.dtype(kind).itemsize
-            pairs = [pack(ranks.value[np.frombuffer(ids.as_buffer(), kind)]) for ids in batch["ids"]]
-            ends = at + np.cumsum(sizes)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["shard"], pa.array(ends - sizes), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in zip(*pairs))], ["doc_id", "shard", "at", "n", "control", "data"])
+            control, data, data_ends = pack(ranks.value[_joined(batch["ids"], kind)], sizes)
+            ends = at + np.cumsum(sizes, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["shard"], pa.array(ends - sizes), pa.array(sizes, pa.int64()), _binary(control, np.cumsum(-(-sizes // 4))), _binary(data, data_ends)],
+                                             ["doc_id", "shard", "at", "n", "control", "data"])
             at = int(ends[-1]) if len(ends) else at
 
     (ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("shard", F.spark_partition_id())
@@ -130,11 +149,11 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_ids, before = told.value
-        for batch in batches:
-            shard, at, n, control, data = (batch[name].to_pylist() for name in ("shard", "at", "n", "control", "data"))
-            ids = [token_ids[unpack(*row)].tobytes() for row in zip(n, control, data)]
-            starts = [before[i] + j for i, j in zip(shard, at)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(starts, pa.int64()), batch["n"], pa.array(ids, pa.binary())], ["doc_id", "start", "n", "ids"])
+        for batch in portions(batches, "data"):
+            sizes = batch["n"].to_numpy()
+            ids = token_ids[unpack(sizes, _joined(batch["control"]), _joined(batch["data"]))]
+            starts = [before[i] + j for i, j in zip(batch["shard"].to_pylist(), batch["at"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(starts, pa.int64()), batch["n"], _binary(ids.view(np.uint8), 4 * np.cumsum(sizes))], ["doc_id", "start", "n", "ids"])
 
     return documents.mapInArrow(decoded, "doc_id long, start long, n long, ids binary")
 

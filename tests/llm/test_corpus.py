@@ -70,7 +70,13 @@ def test_token_files_give_back_all_ids_in_order(documents, rows, library):
 
 def test_packing_round_trip():
     for values in ([], [0], [255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1]):
-        assert token_store.unpack(len(values), *token_store.pack(np.array(values, np.uint32))).tolist() == values
+        control, data, _ = token_store.pack(np.array(values, np.uint32))
+        assert token_store.unpack(np.array([len(values)]), control, data).tolist() == values
+    sizes = np.array([0, 5, 4, 0, 1, 9])
+    values = np.random.default_rng(11).integers(0, 2**25, sizes.sum(), np.uint32)
+    control, data, ends = token_store.pack(values, sizes)
+    assert token_store.unpack(sizes, control, data).tolist() == values.tolist()
+    assert token_store.pack(values[:5])[1].tolist() == data[ends[0]:ends[1]].tolist()
 
 
 def test_section_counts_add_up(documents, rows, library):
