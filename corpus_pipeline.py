@@ -18,10 +18,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that three or more of them repeat; n_chars follows the text."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    # The other columns travel as one, so that none of them meets the counts that the operator adds.
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("others")
+    kept = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", others))
+    value = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+        value["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[value.get(name, F.col("others")[name]).alias(name) for name in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
