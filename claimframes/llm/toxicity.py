@@ -26,6 +26,7 @@ WIDTH = 8  # numbers of each vector
 GRAMS = (3, 4, 5)
 PASSAGE = 3  # words
 SAMPLE = 1500  # documents of each label to train on, about
+# The next two were chosen with `cross_validate`.
 PRIOR = 3  # texts that each slot is taken to be in besides those seen, of either label as often as all texts are
 PENALTY = 0.003  # on a slot's squared vector, as a share of what one text of the rarer label weighs
 REMEMBERED = 100_000  # words
@@ -79,7 +80,7 @@ class Model:
         return [memo[word] for word in words]
 
 
-def train(texts: list[str], toxic: np.ndarray, turns: int = 60, rate: float = 0.05) -> Model:
+def train(texts: list[str], toxic: np.ndarray, prior: float = PRIOR, penalty: float = PENALTY, turns: int = 60, rate: float = 0.05) -> Model:
     """Fit vectors and softmax together by gradient steps over all texts.
 
     Each turn learns from the passage of each text that looks worst so far,
@@ -121,7 +122,7 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 60, rate: float = 0.
     vectors, layer, bias = chance.normal(0, 0.1, (SLOTS, WIDTH)) * holders.any(0)[:, None], chance.normal(0, 0.1, (WIDTH, 2)), np.zeros(2)
     # Vectors lean at first to the label whose texts hold the slot more often, so that the first passages chosen make sense.
     of = np.bincount(toxic, minlength=2)[:, None]
-    usual = PRIOR * np.maximum(of, 1) / len(texts)
+    usual = prior * np.maximum(of, 1) / len(texts)
     clean, marked = np.log((holders + usual) / usual)
     vectors += (marked - clean)[:, None] * (layer[:, 1] - layer[:, 0]) / np.square(layer[:, 1] - layer[:, 0]).sum()
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (vectors, layer, bias)]
@@ -142,7 +143,7 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 60, rate: float = 0.
         slope = np.exp(odds - odds.max(1, keepdims=True))
         slope = (slope / slope.sum(1, keepdims=True) - np.stack([1 - label, label], 1)) * weight[:, None]
         back = slope @ layer.T
-        on_vectors = np.stack([np.bincount(slot, back[passage, i] * share, SLOTS) for i in range(WIDTH)], 1) + PENALTY * 2 * weight.max() * vectors
+        on_vectors = np.stack([np.bincount(slot, back[passage, i] * share, SLOTS) for i in range(WIDTH)], 1) + penalty * 2 * weight.max() * vectors
         for x, by, (m, v) in zip((vectors, layer, bias), (on_vectors, means.T @ slope, slope.sum(0)), moments):
             m += 0.1 * (by - m)
             v += 0.01 * (by ** 2 - v)
@@ -150,24 +151,61 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 60, rate: float = 0.
     return Model(vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
-    """A model from the documents that `labels` (doc_id, toxic 0 or 1) covers.
-
-    It is trained on about `sample` whole documents of each label, drawn by a hash of doc_id. Rows with null ids, texts or
-    labels are left out. If either label has no document, every score is that of an untrained model, one half.
-    """
+def examples(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
+    """(texts, 0 or 1 for each) of about `sample` whole documents of each label, drawn by a hash of doc_id; none if a label has no document."""
     marked = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r.toxic: r.n for r in marked.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
-        return Model(np.zeros(SLOTS), 0.0)
+        return [], np.empty(0, int)
     draw = lambda doc_id: F.pmod(F.xxhash64(doc_id), F.lit(1_000_000))
     drawn = marked.where(draw("doc_id") < F.when(F.col("toxic") == 1, sample / sizes[1] * 1e6).otherwise(sample / sizes[0] * 1e6))
     # Only texts that can be drawn under either label are sent to meet the labels.
     near = draw(F.col("doc_id").try_cast(marked.schema["doc_id"].dataType)) < sample / min(sizes.values()) * 1e6
     rows = documents.select("doc_id", "text").where("text IS NOT NULL").where(near).join(drawn, "doc_id").orderBy("doc_id", "text").toPandas()
-    if rows.toxic.nunique() < 2:
-        return Model(np.zeros(SLOTS), 0.0)
-    return train(rows.text.tolist(), rows.toxic.to_numpy())
+    return (rows.text.tolist(), rows.toxic.to_numpy()) if rows.toxic.nunique() == 2 else ([], np.empty(0, int))
+
+
+def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+    """A model from the documents that `labels` (doc_id, toxic 0 or 1) covers.
+
+    It is trained on about `sample` whole documents of each label. Rows with null ids, texts or labels are left out. If either
+    label has no document, every score is that of an untrained model, one half.
+    """
+    texts, toxic = examples(documents, labels, sample)
+    return train(texts, toxic) if texts else Model(np.zeros(SLOTS), 0.0)
+
+
+def cross_validate(documents: DataFrame, labels: DataFrame, strengths: list[tuple[float, float]], limit: float = 0.7,
+                   folds: int = 4, sample: int = SAMPLE) -> DataFrame:
+    """(prior, penalty, loss, wrong) for each pair of strengths that `train` takes, to choose them by.
+
+    The documents that `fit` would learn from are split by the hash of their text, so that copies stay together. Each fold
+    is scored by a model of the others. `loss` is the mean log loss and `wrong` the share of documents on the wrong side of `limit`;
+    both labels weigh the same in them. Every model is trained in a task of its own. Only the labels given are read, so rows kept
+    for a final test must be left out before.
+    """
+    spark = documents.sparkSession
+    ship_package(spark)
+    told = spark.sparkContext.broadcast(examples(documents, labels, sample))
+
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = told.value
+        fold = np.array([crc32(t.encode("utf-8", "surrogatepass")) % folds for t in texts], int)
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = fold == row["fold"]
+                pick = lambda chosen: [texts[i] for i in np.flatnonzero(chosen)]
+                scores = train(pick(~own), toxic[~own], row["prior"], row["penalty"]).scores(pick(own))
+                loss = -np.log(np.clip(np.where(toxic[own] == 1, scores, 1 - scores), 1e-6, 1))
+                wrong = (scores >= limit) != (toxic[own] == 1)
+                yield pa.RecordBatch.from_pylist([row | {"toxic": mark, "n": int(of.sum()), "loss": float(loss[of].sum()), "wrong": float(wrong[of].sum())}
+                                                  for mark in (0, 1) for of in [toxic[own] == mark]])
+
+    runs = [(float(prior), float(penalty), fold) for prior, penalty in strengths for fold in range(folds)]
+    rows = spark.createDataFrame(runs, "prior double, penalty double, fold long").repartitionByRange(len(runs), "prior", "penalty", "fold")
+    found = rows.mapInArrow(losses, "prior double, penalty double, fold long, toxic long, n long, loss double, wrong double")
+    each = found.groupBy("prior", "penalty", "toxic").agg(*[F.try_divide(F.sum(x), F.sum("n")).alias(x) for x in ("loss", "wrong")])
+    return each.groupBy("prior", "penalty").agg(F.avg("loss").alias("loss"), F.avg("wrong").alias("wrong"))
 
 
 def score(text: Column, model: Model, documents: DataFrame) -> Column:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from claimframes.llm import bpe_stream, decontaminate, language, line_dedup, near_dedup, repeated_spans, token_counts, token_store, top_k, toxicity
 from claimframes.llm.bag_minhash import signatures
 from claimframes.llm.shared import tokenizer_file
@@ -234,3 +235,26 @@ def test_toxic_words_that_few_texts_hold_are_learned():
     model = toxicity.train([text(insults[i // 5 % 10]) if mark else text() for i, mark in enumerate(toxic)], toxic.astype(int))
     assert (model.scores([text(insult) for insult in insults]) >= 0.7).mean() > 0.8
     assert (model.scores([text() for _ in range(100)]) >= 0.7).mean() < 0.1
+
+
+def test_strengths_are_compared_on_the_given_labels_only(spark):
+    chance = random.Random(10)
+    word = lambda: "".join(chance.choices("aeilmnorstu", k=6))
+    made = [(i, " ".join([word() for _ in range(10)] + ["grubzak"] * (i % 2))) for i in range(80)]  # made up; every second text is toxic
+    documents = spark.createDataFrame([*made, (900, None)], "doc_id long, text string")
+    given = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    strengths = [(3, 0.003), (3, 1000.0)]
+    rows = {r.penalty: r for r in toxicity.cross_validate(documents, given, strengths, folds=2).collect()}
+    assert rows[0.003].wrong < 0.1 and rows[0.003].loss < rows[1000.0].loss
+    assert toxicity.cross_validate(documents, given.limit(0), strengths, folds=2).where("loss IS NOT NULL").count() == 0
+
+
+def test_pipeline_keeps_columns_named_like_counts(spark):
+    line = "this made up line stands in three documents"
+    rows = [(i, f"{line}\nand text of its own, number {i}", "x", i * 7, None) for i in range(3)] + [(None, None, None, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, row string, n_lines int, n_dropped string")
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents, "")
+    assert kept.columns == documents.columns
+    found = {r.doc_id: r for r in kept.collect()}
+    assert [found[i].n_lines for i in range(3)] == [0, 7, 14] and found[0].row == "x"
+    assert found[0].text == "and text of its own, number 0" and found[2].text == rows[2][1] and found[None].text == ""
