@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimframes.operators import decode, envelopes, json_docs, loops, unnest
-from claimframes.plans import (acks, analytics, claims, common, convert, episodes, fees, ledger, remits, reports,
-                               reviews, risk, warehouse)
+from claimframes.plans import (acceptance, acks, analytics, claims, common, convert, episodes, fees, followup, ledger, remits,
+                               reports, reviews, risk, warehouse)
 from claimframes.plans.decoded import Decoded
-from claimframes.session import checkpoint_dir, mounted_path
+from claimframes.session import checkpoint_dir, cut_lineage, mounted_path
 from claimframes.sources import excel, jdbc
-from claimframes.sources.tables import read_inbound, read_table
+from claimframes.sources.tables import INBOUND_COLUMNS, read_inbound, read_table
 from claimframes.streaming import jobs as stream_jobs
 
 
@@ -285,10 +285,29 @@ def claim_latest_version(spark, tables_dir):
     return analytics.claim_latest_version(_d(spark, tables_dir, "837"))
 
 
+def secondary_billing_due(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return followup.secondary_billing_due(_d(spark, tables_dir, "837", "835"))
+
+
+def claims_in_faulty_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return followup.claims_in_faulty_files(_d(spark, tables_dir, "837"))
+
+
 def review_pairs(spark, tables_dir):
     return analytics.review_pairs(_d(spark, tables_dir, "278"))
 
 
+def review_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews of landed files and of real-time messages together."""
+    files = _inbound(spark, tables_dir).unionByName(read_table(spark, tables_dir, "edi_realtime", INBOUND_COLUMNS))
+    return analytics.review_turnaround(Decoded(decode.files_with(files, ("278",))))
+
+
+def submission_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each functional group sent in a landed file, and whether its receiver accepted it."""
+    return acceptance.submission_acceptance(_inbound(spark, tables_dir), read_table(spark, tables_dir, "edi_acks", INBOUND_COLUMNS))
+
+
 def review_decision_summary(spark, tables_dir):
     return analytics.review_decision_summary(_d(spark, tables_dir, "278"))
 
@@ -417,6 +436,13 @@ def fee_schedule_check(spark, tables_dir):
                                    read_table(spark, tables_dir, "trading_partners"))
 
 
+def fee_schedule_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One fee schedule from all workbooks, put in place of the database's; unreadable workbooks are listed as in ``excel_read_workbooks``."""
+    periods = cut_lineage(fees.fee_schedule_history(excel_read_workbooks(spark, tables_dir), read_table(spark, tables_dir, "trading_partners")))
+    jdbc.write_jdbc(periods, _database(spark), "fee_schedule", mode="overwrite", column_types=fees.FEE_COLUMN_TYPES)
+    return periods
+
+
 # Claims database over JDBC (an embedded database in the checkpoint folder when none is given)
 
 QUERY_INSTANCE = ("SELECT ledger_id, claim_id, payer_id, paid_amount, paid_date FROM claim_ledger "

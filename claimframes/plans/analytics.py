@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimframes.functions.x12 import AMOUNT
+from claimframes.functions.x12 import AMOUNT, date8, hhmmss
 from claimframes.plans import acks, claims, remits
 from claimframes.plans.common import ancestors
 from claimframes.plans.decoded import Decoded
@@ -301,6 +301,25 @@ def review_pairs(d: Decoded) -> DataFrame:
                       F.datediff(c("resp_date"), c("req_date")).cast("int").alias("days_to_decision"))
 
 
+def review_turnaround(d: Decoded) -> DataFrame:
+    """Hours from each review request to its response, per payer of the request and decision.
+
+    Both times come from the header (BHT) of their own transaction. A pair in which one is missing or unreadable
+    counts as a response without hours; a response dated before its request has negative ones.
+    """
+    bht = d.sound_of_set("278").groupBy("path", "st_pos").agg(first_seg("BHT").alias("bht"))
+    written = hhmmss(date8(F.get(c("bht"), 4)), F.get(c("bht"), 5))
+    events = review_events(d).select("path", "hl_pos", "st_pos", "payer_id").join(
+        bht.select("path", "st_pos", written.alias("written")), ["path", "st_pos"], "left")
+    asked = events.select(c("path").alias("request_path"), c("hl_pos").alias("request_hl_pos"), "payer_id", c("written").alias("asked"))
+    answered = events.select(c("path").alias("response_path"), c("hl_pos").alias("response_hl_pos"), c("written").alias("answered"))
+    pairs = review_pairs(d).join(asked, ["request_path", "request_hl_pos"]).join(answered, ["response_path", "response_hl_pos"])
+    hours = F.timestamp_diff("SECOND", c("asked"), c("answered")) / F.lit(3600.0)
+    return pairs.withColumn("hours", hours).groupBy("payer_id", "decision").agg(
+        F.count(F.lit(1)).alias("n_responses"), F.count("hours").alias("n_timed"), F.avg("hours").alias("mean_hours"),
+        F.median("hours").alias("median_hours"), F.max("hours").alias("max_hours"))
+
+
 def review_decision_summary(d: Decoded) -> DataFrame:
     """Review decisions per payer and month, with the number of services they cover."""
     txn = d.sound_transactions.select("path", "st_pos", "bht_date")

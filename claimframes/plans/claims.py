@@ -395,10 +395,10 @@ CLAIM_COLUMNS = ("path", "clm_pos", "claim_id", "charge", "frequency_code", "bil
                  "payer_id", "n_lines", "st_pos")
 
 
-def all_claims(d: Decoded) -> DataFrame:
-    """Professional and institutional claims together, with kind and transaction position."""
-    prof = professional_claims(d, keep=("st_pos",)).select(*CLAIM_COLUMNS).withColumn("kind", F.lit("professional"))
-    inst = institutional_claims(d, keep=("st_pos",)).select(*CLAIM_COLUMNS).withColumn("kind", F.lit("institutional"))
+def all_claims(d: Decoded, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Professional and institutional claims together, with kind and transaction position (``keep`` as above)."""
+    prof = professional_claims(d, keep=("st_pos", *keep)).select(*CLAIM_COLUMNS, *keep).withColumn("kind", F.lit("professional"))
+    inst = institutional_claims(d, keep=("st_pos", *keep)).select(*CLAIM_COLUMNS, *keep).withColumn("kind", F.lit("institutional"))
     return prof.unionByName(inst)
 
 
