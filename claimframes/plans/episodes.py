@@ -1,11 +1,8 @@
 """Episodes of care: connected groups of claims, their corrections and their remittances.
 
-The links are equalities on keys, so instead of materialising pairs of nodes (which would
-square the size of a group sharing a key), every node is linked to key nodes and the
-connected components of that bipartite graph are found by min-label propagation: each
-round, a key takes the smallest label of its nodes and each node the smallest label of
-its keys. Rounds repeat until no label changes; each round's labels are written to the
-checkpoint folder so the lineage stays short.
+The links are equalities on keys. Instead of pairing nodes, which would square the size of a
+group sharing a key, every node is linked to its keys, and an episode is a connected component
+of that graph. Long chains of corrections need few rounds.
 """
 
 from __future__ import annotations
@@ -13,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimframes.operators.components import connected_components
 from claimframes.plans import claims, remits
 from claimframes.plans.common import reference_ids
 from claimframes.plans.decoded import Decoded
-from claimframes.session import cut_lineage
 
 c = F.col
 
@@ -50,21 +47,11 @@ def _edges(d: Decoded) -> tuple[DataFrame, DataFrame]:
 def claim_episodes(d: Decoded) -> DataFrame:
     """One row per claim or payment with its episode (smallest member) and episode size."""
     nodes, edges = _edges(d)
-    edges = cut_lineage(edges)
-    labels = cut_lineage(nodes.select("path", "seg_pos", F.struct("path", "seg_pos").alias("label")))
-    while True:
-        key_label = edges.join(labels, ["path", "seg_pos"]).groupBy("key").agg(F.min("label").alias("kl"))
-        offered = edges.join(key_label, "key").groupBy("path", "seg_pos").agg(F.min("kl").alias("offer"))
-        updated = labels.join(offered, ["path", "seg_pos"], "left").select(
-            "path", "seg_pos", F.least(c("label"), F.coalesce(c("offer"), c("label"))).alias("label"),
-            (c("offer") < c("label")).alias("changed"))
-        updated = cut_lineage(updated)
-        if updated.where(c("changed")).limit(1).count() == 0:
-            labels = updated.drop("changed")
-            break
-        labels = updated.drop("changed")
-    sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("episode_size"))
-    out = nodes.join(labels, ["path", "seg_pos"]).join(sized, "label")
-    return out.select("path", c("seg_pos").cast("int").alias("seg_pos"), "kind",
-                      c("label.path").alias("episode_path"), c("label.seg_pos").cast("int").alias("episode_pos"),
-                      "episode_size")
+    # Keys sort after all nodes, so that a component is named by its smallest claim or payment.
+    node = F.struct(F.lit(False).alias("is_key"), c("path").alias("name"), c("seg_pos").cast("int").alias("pos"))
+    key = F.struct(F.lit(True).alias("is_key"), c("key").alias("name"), F.lit(0).alias("pos"))
+    linked = connected_components(edges.select(node.alias("u"), key.alias("v"))).where(~c("node.is_key"))
+    out = nodes.withColumn("node", node).join(linked, "node", "left").withColumn("episode", F.coalesce("component", "node"))
+    sized = out.groupBy("episode").agg(F.count(F.lit(1)).alias("episode_size"))
+    return out.join(sized, "episode").select("path", c("seg_pos").cast("int").alias("seg_pos"), "kind", c("episode.name").alias("episode_path"),
+                                             c("episode.pos").alias("episode_pos"), "episode_size")
