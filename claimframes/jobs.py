@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from claimframes.operators import decode, envelopes, json_docs, loops, unnest
 from claimframes.plans import (acceptance, acks, analytics, claims, common, convert, episodes, fees, followup, ledger, remits,
-                               reports, reviews, risk, warehouse)
+                               replies, reports, reviews, risk, warehouse)
 from claimframes.plans.decoded import Decoded
 from claimframes.session import checkpoint_dir, cut_lineage, mounted_path
-from claimframes.sources import excel, jdbc
+from claimframes.sources import excel, jdbc, trees
 from claimframes.sources.tables import INBOUND_COLUMNS, read_inbound, read_table
 from claimframes.streaming import jobs as stream_jobs
 
@@ -285,6 +285,14 @@ def claim_latest_version(spark, tables_dir):
     return analytics.claim_latest_version(_d(spark, tables_dir, "837"))
 
 
+def inbound_acknowledgments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer to every functional group received; each is also a file of its own in a new folder ``acknowledgments-...``."""
+    rows = cut_lineage(replies.acknowledge(_d(spark, tables_dir)))
+    name = F.concat(F.sha2("path", 256), F.lit("-"), F.col("gs_pos").cast("string"), F.lit(".x12"))
+    trees.write_files(rows.select(name.alias("name"), "payload"), _output_dir(spark, "acknowledgments"))
+    return rows
+
+
 def secondary_billing_due(spark: SparkSession, tables_dir: str) -> DataFrame:
     return followup.secondary_billing_due(_d(spark, tables_dir, "837", "835"))
 

@@ -18,11 +18,11 @@ FAULT_CODES = ("empty", "not_x12", "bad_isa", "unterminated", "missing_trailer",
                "control_mismatch", "hl_orphan", "hl_repeat")
 
 
-def _trim_eq(a, b):
+def same_text(a, b):
     return F.coalesce(F.trim(a), F.lit("")) == F.coalesce(F.trim(b), F.lit(""))
 
 
-def _count_differs(text, n):
+def count_differs(text, n):
     return F.coalesce(F.nullif(text, F.lit("")).try_cast("bigint") != n.cast("bigint"), F.lit(True))
 
 
@@ -78,8 +78,8 @@ def segment_faults(labelled: DataFrame, links: DataFrame) -> DataFrame:
     txn_faults = _from_groups(
         txn,
         _fault("missing_trailer", c("se").isNull(), c("st_pos")),
-        _fault("count_mismatch", c("se").isNotNull() & _count_differs(F.get(c("se"), 1), c("n")), c("se_pos")),
-        _fault("control_mismatch", c("se").isNotNull() & ~_trim_eq(F.get(c("se"), 2), F.get(c("st"), 2)),
+        _fault("count_mismatch", c("se").isNotNull() & count_differs(F.get(c("se"), 1), c("n")), c("se_pos")),
+        _fault("control_mismatch", c("se").isNotNull() & ~same_text(F.get(c("se"), 2), F.get(c("st"), 2)),
                c("se_pos")),
     )
     grp = fine.where(c("gs_pos").isNotNull()).groupBy("path", "gs_pos").agg(
@@ -88,8 +88,8 @@ def segment_faults(labelled: DataFrame, links: DataFrame) -> DataFrame:
     grp_faults = _from_groups(
         grp,
         _fault("missing_trailer", c("ge").isNull(), c("gs_pos")),
-        _fault("count_mismatch", c("ge").isNotNull() & _count_differs(F.get(c("ge"), 1), c("n")), c("ge_pos")),
-        _fault("control_mismatch", c("ge").isNotNull() & ~_trim_eq(F.get(c("ge"), 2), F.get(c("gs"), 6)),
+        _fault("count_mismatch", c("ge").isNotNull() & count_differs(F.get(c("ge"), 1), c("n")), c("ge_pos")),
+        _fault("control_mismatch", c("ge").isNotNull() & ~same_text(F.get(c("ge"), 2), F.get(c("gs"), 6)),
                c("ge_pos")),
     )
     icg = fine.where(c("isa_pos").isNotNull()).groupBy("path", "isa_pos").agg(
@@ -98,9 +98,9 @@ def segment_faults(labelled: DataFrame, links: DataFrame) -> DataFrame:
     icg_faults = _from_groups(
         icg,
         _fault("missing_trailer", c("iea").isNull(), c("isa_pos")),
-        _fault("count_mismatch", c("iea").isNotNull() & _count_differs(F.get(c("iea"), 1), c("n")),
+        _fault("count_mismatch", c("iea").isNotNull() & count_differs(F.get(c("iea"), 1), c("n")),
                c("iea_pos")),
-        _fault("control_mismatch", c("iea").isNotNull() & ~_trim_eq(F.get(c("iea"), 2), F.get(c("isa"), 13)),
+        _fault("control_mismatch", c("iea").isNotNull() & ~same_text(F.get(c("iea"), 2), F.get(c("isa"), 13)),
                c("iea_pos")),
     )
     unterminated = fine.groupBy("path").agg(F.max("last_pos_open").cast("int").alias("first_seg_pos")) \

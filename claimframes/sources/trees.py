@@ -82,3 +82,20 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
     files = read.union(left.mapInArrow(opened, "path string, content binary, size_bytes long"))
     return files.select("path", F.nullif(F.regexp_extract("path", "(?:^|/)inbound/([^/]+)/", 1), F.lit("")).alias("folder"),
                         F.col("content").cast("string").alias("payload"), "size_bytes")
+
+
+def write_files(df: DataFrame, root: str) -> None:
+    """Write each row (name, payload) as a file of its own below a folder; a repeated task writes the same files again."""
+    ship_package(df.sparkSession)
+    df.limit(0).select("payload").write.mode("append").text(root)  # makes the folder on any store
+    base = _qualified(df.sparkSession, root)
+
+    def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = _store(base)
+        for batch in batches:
+            for name, payload in zip(batch["name"].to_pylist(), batch["payload"].to_pylist()):
+                with store.open_output_stream(f"{top}/{name}") as stream:
+                    stream.write((payload or "").encode())
+            yield batch.select(["name"]).slice(0, 0)
+
+    df.select("name", "payload").mapInArrow(stored, "name string").write.format("noop").mode("overwrite").save()
