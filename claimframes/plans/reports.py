@@ -53,7 +53,7 @@ def duplicate_interchanges(d: Decoded) -> DataFrame:
 
 def late_file_report(d: Decoded) -> DataFrame:
     """Files that landed more than thirty days after their earliest functional group date."""
-    gs = functional_groups(d.labelled).groupBy("path").agg(F.min("group_date").alias("group_date")) \
+    gs = functional_groups(d.envelopes).groupBy("path").agg(F.min("group_date").alias("group_date")) \
         .where(c("group_date").isNotNull())
     out = gs.join(d.inbound.select("path", "partner_id", "folder", "modified_at"), "path")
     out = out.select("path", "partner_id", "folder", "group_date", F.to_date("modified_at").alias("arrival_date"))

@@ -15,16 +15,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimframes.plans import analytics, claims
+from claimframes.plans import analytics
 from claimframes.plans.decoded import Decoded
+from claimframes.session import cut_lineage
 
 c = F.col
 CATEGORIES = ("payer_id", "kind", "frequency_code")
 
 
 def claim_features(d: Decoded) -> DataFrame:
-    outcome = analytics.claim_remit_match(d).select("path", "clm_pos", "outcome")
-    feats = claims.all_claims(d).join(outcome, ["path", "clm_pos"])
+    feats = analytics.claim_remit_match(d, keep=("payer_id", "kind", "frequency_code", "n_lines"))
     return feats.select(
         "path", "clm_pos", "claim_id", "billing_npi", "outcome",
         *[F.coalesce(c(x), F.lit("none")).alias(x) for x in CATEGORIES],
@@ -36,7 +36,7 @@ def claim_features(d: Decoded) -> DataFrame:
 
 def denial_risk_model(d: Decoded, seed: int = 7) -> DataFrame:
     """Every claim with its denial risk; answered claims also carry their outcome and split."""
-    feats = claim_features(d)
+    feats = cut_lineage(claim_features(d))  # the model reads them many times
     # By claim, so that copies and versions of one claim never fall on both sides.
     drawn = F.pmod(F.xxhash64("claim_id", "billing_npi", F.lit(seed)), F.lit(10)) < 8
     train = feats.where(c("label").isNotNull() & drawn)

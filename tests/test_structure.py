@@ -63,3 +63,18 @@ def test_json_folders_take_a_schema_or_infer_one(spark, tmp_path):
     (tmp_path / "b.json").write_text('{"x": 2, "y": "z"}')
     assert sorted(r.x for r in read_json(spark, str(tmp_path)).collect()) == [1, 2]
     assert read_json(spark, str(tmp_path), "y string").columns == ["y"]
+
+
+def test_segments_are_not_stored(spark):
+    d = Decoded(inbound(spark, {"a": text(INSTITUTIONAL)}))
+    assert dates(d).count() > 0
+    assert not d.sound.storageLevel.useMemory and not d.labelled.storageLevel.useMemory
+    assert d.faulty.storageLevel.useMemory
+    d.release()
+
+
+def test_loops_are_assigned_without_joining_segments(spark):
+    d = Decoded(inbound(spark, {"a": text(INSTITUTIONAL)}), reuse="none")
+    levels = d.hl.localCheckpoint()
+    plan = loops.assign_loops(d.labelled, levels)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # levels with their parents
