@@ -66,3 +66,11 @@ def test_one_level_keeps_or_drops_rows_and_columns(spark):
     assert sorted(map(tuple, unnest.unnest_level(rows, "a", outer=False).collect())) == [(1, "x", 7), (1, "x", 8)]
     assert unnest.unnest_level(rows, "a", outer=False, keep=[]).columns == ["id"]
     assert unnest.unnest_level(rows, "a", keep=["name"]).count() == 4
+
+
+def test_lines_of_documents_with_repeated_keys_are_flattened(spark):
+    line = '{"LX-2400_loop": [{"LX_01": "1", "SV2_01": "0301", "SV2_03": "7.50"}]}'
+    levels = '{"HL-2000A_loop": [{"HL-2000B_loop": [{"CLM-2300_loop": [{"CLM_01": "old", "CLM_01": "new"}, %s]}]}]}' % line
+    text = '{"interchanges": [{"functional_groups": [{"transactions": [{"segments": [%s]}]}]}]}' % levels
+    rows = json_docs.flatten_converted_json(spark.createDataFrame([("a", "837I", text)], "path string, folder string, json_text string")).collect()
+    assert [(r.path, r.claim_id, r.line_no, r.revenue_code, str(r.charge)) for r in rows] == [("a", "new", 1, "0301", "7.50")]
