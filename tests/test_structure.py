@@ -1,5 +1,6 @@
 """Pruning before the decode, deep levels, dates by position, unnesting and reading folder trees."""
 
+import json
 from datetime import date
 
 from claimframes.operators import loops
@@ -78,3 +79,17 @@ def test_loops_are_assigned_without_joining_segments(spark):
     levels = d.hl.localCheckpoint()
     plan = loops.assign_loops(d.labelled, levels)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1  # levels with their parents
+
+
+def test_segments_stay_in_place_while_loops_are_assigned(spark):
+    d = Decoded(inbound(spark, {"a": text(INSTITUTIONAL)}), reuse="none")
+    plan = d.with_loops(d.labelled)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "Exchange" not in plan.split("Union")[0]
+
+
+def test_segments_keep_unusual_characters_in_json(spark):
+    # Made-up elements with characters that JSON escapes, and with line separators that it does not.
+    values = ['a"b\\c', "x\ty", "p q", "r\u0085s:t ", "é😀"]
+    rows = spark.createDataFrame([("NM1", ["NM1", v], ":") for v in values], "seg_id string, elements array<string>, comp_sep string")
+    found = [json.loads(r[0])["NM1_01"] for r in rows.select(loops.segment_object()).collect()]
+    assert found == [v if ":" not in v else {"NM1_01_01": "r\u0085s", "NM1_01_02": "t "} for v in values]
