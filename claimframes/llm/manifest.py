@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from claimframes.llm.shared import written
-from claimframes.session import ship_package
+from claimframes.session import ship_package, written
 
 HEIGHT = 12  # levels of a block, which has 4,096 nodes at most
 OUTER = "tree string, pos long, subroot string, root string, path array<string>"

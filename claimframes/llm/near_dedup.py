@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 from claimframes.llm.bag_minhash import mixed, signatures
 from claimframes.llm.pretokens import stretch_keys
-from claimframes.llm.shared import portions, written
+from claimframes.llm.shared import portions
 from claimframes.operators.components import connected_components
-from claimframes.session import ship_package
+from claimframes.session import ship_package, written
 
 WORDS = 5
 BANDS, ROWS = 20, 6

@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 
 from claimframes.llm.bag_minhash import mixed
 from claimframes.llm.pretokens import ragged, stretch_keys
-from claimframes.llm.shared import written
-from claimframes.session import ship_package
+from claimframes.session import ship_package, written
 
 SPAN = 50
 GRAM = 24  # bytes that an anchor's hash covers

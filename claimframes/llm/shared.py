@@ -1,40 +1,15 @@
-"""Intermediate tables in the folder that all executors share, Arrow batches in portions, and the tokenizer files."""
+"""Arrow batches in portions, and the tokenizer files."""
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
-
-from claimframes.session import checkpoint_dir
 
 PORTION = 4 << 20  # bytes of text, or list elements
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared checkpoint folder that nothing uses yet."""
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The table as written to the shared folder, so that a lost executor costs only a new read.
-
-    Spark drops the shuffle files of the write once it is done, as nothing reads them again.
-    """
-    spark, folder = df.sparkSession, new_folder(df.sparkSession, name)
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(folder)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(folder)
 
 
 def portions(batches: Iterator[pa.Array | pa.RecordBatch], column: str | None = None) -> Iterator[pa.Array | pa.RecordBatch]:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from claimframes.llm.bpe_stream import byte_signs
 from claimframes.llm.pretokens import WordEncoder, ragged
-from claimframes.llm.shared import new_folder, portions, written
-from claimframes.session import ship_package
+from claimframes.llm.shared import portions
+from claimframes.session import new_folder, ship_package, written
 
 LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control in range(256)])
 PLACES = np.arange(4)

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimframes.llm.shared import portions, written
-from claimframes.session import ship_package
+from claimframes.llm.shared import portions
+from claimframes.session import ship_package, written
 
 COMPONENTS = 16
 SCALE, SHIFT = 64, 1_000_000
