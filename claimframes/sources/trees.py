@@ -1,8 +1,8 @@
 """Reading folder trees of raw files completely.
 
 Spark's own readers pass over files of zero bytes and over names that begin with a dot or an
-underscore. So the tree is listed as well, folder by folder in tasks, and what the reader
-left out is added from the listing.
+underscore, and collect the list of all files on the driver. So tasks list the tree, folder by
+folder, and other tasks open the files found.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from claimframes.session import cut_lineage, ship_package
 
+BATCH_BYTES = 8 << 20  # of file contents sent on at once
+
 
 def _qualified(spark: SparkSession, root: str) -> str:
     """The folder with its scheme, as Spark writes it in front of the files it finds there."""
@@ -32,6 +34,11 @@ def _store(base: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(base, safe=":/@"))
 
 
+def _contents(paths: list[str], contents: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(contents, pa.binary()), pa.array([len(x) for x in contents], pa.int64())],
+                                      ["path", "content", "size_bytes"])
+
+
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every regular file below a folder: path relative to it, and size_bytes.
 
@@ -62,26 +69,36 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
     """The files at any depth under a folder, whatever their name: path, folder, payload, size_bytes.
 
     ``path`` is relative to the root and ``folder`` is the one below ``inbound``, if any. A file is
-    one value, line breaks included, and an empty one is an empty text.
+    one value, line breaks included, and an empty one is an empty text. Tasks list the tree and open
+    the files, so the driver holds no list of them.
     """
     base = _qualified(spark, root)
-    read = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root) \
-        .select(F.substr("path", F.lit(len(base) + 2)).alias("path"), "content", F.col("length").alias("size_bytes"))
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = _store(base)
+
+        def read(path: str, size: int) -> bytes:
+            if not size:
+                return b""
+            with store.open_input_stream(f"{top}/{path}") as stream:
+                return stream.readall()
+
         for batch in batches:
+            paths, contents, held = [], [], 0
             for path, size in zip(batch["path"].to_pylist(), batch["size_bytes"].to_pylist()):
-                content = b""
-                if size:
-                    with store.open_input_stream(f"{top}/{path}") as stream:
-                        content = stream.readall()
-                yield pa.RecordBatch.from_pydict({"path": [path], "content": [content], "size_bytes": [len(content)]})
-
-    left = list_tree(spark, root).join(read.select("path"), "path", "left_anti")
-    files = read.union(left.mapInArrow(opened, "path string, content binary, size_bytes long"))
-    return files.select("path", F.nullif(F.regexp_extract("path", "(?:^|/)inbound/([^/]+)/", 1), F.lit("")).alias("folder"),
-                        F.col("content").cast("string").alias("payload"), "size_bytes")
+                paths.append(path)
+                contents.append(read(path, size))
+                held += len(contents[-1])
+                if held >= BATCH_BYTES:
+                    yield _contents(paths, contents)
+                    paths, contents, held = [], [], 0
+            yield _contents(paths, contents)
+
+    # Dealt out by path, as one task lists all files of a folder.
+    listed = list_tree(spark, root).repartition(4 * spark.sparkContext.defaultParallelism, "path")
+    return listed.mapInArrow(opened, "path string, content binary, size_bytes long").select(
+        "path", F.nullif(F.regexp_extract("path", "(?:^|/)inbound/([^/]+)/", 1), F.lit("")).alias("folder"),
+        F.col("content").cast("string").alias("payload"), "size_bytes")
 
 
 def write_files(df: DataFrame, root: str) -> None:

@@ -55,6 +55,8 @@ def test_folder_trees_are_read_whole(spark, tmp_path):
         (tmp_path / name).write_bytes(payload.encode())
     found = {r.path: (r.folder, r.payload, r.size_bytes) for r in read_tree(spark, str(tmp_path)).collect()}
     assert found == {name: (name.split("/")[1] if "/" in name else None, payload, len(payload.encode())) for name, payload in files.items()}
+    # Spark's file readers would list all files on the driver.
+    assert "FileScan" not in read_tree(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     (tmp_path / "none").mkdir()
     assert read_tree(spark, str(tmp_path / "none")).count() == 0
 
