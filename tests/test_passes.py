@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimframes.plans import common
+from claimframes.plans import claims, common
 from claimframes.plans.decoded import Decoded
 from tests.samples import INBOUND_SCHEMA, INSTITUTIONAL, REMITTANCE, inbound_rows, text
 
@@ -35,3 +35,7 @@ def passes(df, txn_set: str) -> int:
 
 def test_contacts_order_no_claims(files):
     assert "PER" in plan(common.contacts(files)) and "CLM" not in plan(common.contacts(files))
+
+
+def test_claims_order_nothing_of_their_lines(files):
+    assert "CLM" in plan(claims.all_claims(files)) and "SVD" not in plan(claims.all_claims(files))
