@@ -1,8 +1,10 @@
 """Tables that need one pass over the files make no more, and still keep the transactions of a file apart."""
 
+from datetime import date
+
 import pytest
 
-from claimframes.plans import claims, common
+from claimframes.plans import claims, common, remits
 from claimframes.plans.decoded import Decoded
 from tests.samples import INBOUND_SCHEMA, INSTITUTIONAL, REMITTANCE, inbound_rows, text
 
@@ -33,6 +35,13 @@ def passes(df, txn_set: str) -> int:
     return plan(df).count(f", 4, 1), {txn_set}))")
 
 
+def test_claims_take_the_payment_of_their_own_transaction_in_one_pass(files):
+    rows = remits.remits_with_payment(files)
+    assert passes(rows, "835") == 1
+    assert {(r.claim_id, r.payee_npi, r.payment_date, r.n_lines) for r in rows.collect()} == {
+        ("C41", "0000000007", date(2024, 2, 1), 2), ("C44", "0000000008", date(2024, 2, 2), 2)}
+
+
 def test_contacts_order_no_claims(files):
     assert "PER" in plan(common.contacts(files)) and "CLM" not in plan(common.contacts(files))
 
