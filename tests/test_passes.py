@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from claimframes.plans import claims, common, remits
+from claimframes.plans import analytics, claims, common, remits
 from claimframes.plans.decoded import Decoded
 from tests.samples import INBOUND_SCHEMA, INSTITUTIONAL, REMITTANCE, inbound_rows, text
 
@@ -42,6 +42,13 @@ def test_claims_take_the_payment_of_their_own_transaction_in_one_pass(files):
         ("C41", "0000000007", date(2024, 2, 1), 2), ("C44", "0000000008", date(2024, 2, 2), 2)}
 
 
+def test_submission_dates_come_with_the_claims(files):
+    rows = analytics.claim_status_history(files)
+    assert passes(rows, "837") == 1
+    assert {(r.claim_id, r.event_date) for r in rows.where("event = 'submitted'").collect()} == {
+        ("C41", date(2024, 1, 15)), ("C43", date(2024, 1, 16))}
+
+
 def test_contacts_order_no_claims(files):
     assert "PER" in plan(common.contacts(files)) and "CLM" not in plan(common.contacts(files))
 
