@@ -49,6 +49,12 @@ def test_submission_dates_come_with_the_claims(files):
         ("C41", date(2024, 1, 15)), ("C43", date(2024, 1, 16))}
 
 
+def test_open_claims_are_aged_in_one_pass(files):
+    rows = analytics.claim_aging(files)
+    assert passes(rows, "837") == 1
+    assert [(r.payer_id, r.bucket, r.n_claims) for r in rows.collect()] == [("P1", "0-30", 1)]
+
+
 def test_contacts_order_no_claims(files):
     assert "PER" in plan(common.contacts(files)) and "CLM" not in plan(common.contacts(files))
 
