@@ -47,15 +47,17 @@ def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            d = Decoded(batch, reuse="persist")
+            d = Decoded(batch, reuse="none")
+            folders = {name: os.path.join(out_dir, name, f"batch_id={batch_id}") for name in ("outcomes", "quarantine", "claims", "lines", "claim_payments")}
             outcomes = convert.outcomes(d)
-            bad = outcomes.where(c("status") == "quarantined").select("path", "error_codes")
+            outcomes.write.mode("overwrite").parquet(folders["outcomes"])
+            # The other tables take the malformed files from there, so that faults are looked for once.
+            bad = batch.sparkSession.read.schema(outcomes.schema).parquet(folders["outcomes"]).where(c("status") == "quarantined").select("path", "error_codes")
+            d.faulty = bad.select("path").distinct()
             copies = batch.select("path", "folder", F.encode(F.coalesce("payload", F.lit("")), "UTF-8").alias("payload")).join(bad, "path")
-            tables = {"outcomes": outcomes, "quarantine": copies, "claims": claims.all_claims(d),
-                      "lines": claims.all_lines(d), "claim_payments": remits.claim_payments(d)}
+            tables = {"quarantine": copies, "claims": claims.all_claims(d), "lines": claims.all_lines(d), "claim_payments": remits.claim_payments(d)}
             for name, table in tables.items():
-                table.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch_id={batch_id}"))
-            d.release()
+                table.write.mode("overwrite").parquet(folders[name])
         finally:
             batch.unpersist()
 

@@ -4,7 +4,8 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from claimframes.plans import ledger as ledgers
+from claimframes.operators import faults
+from claimframes.plans import decoded, ledger as ledgers
 from claimframes.streaming import jobs
 from tests.samples import INBOUND_SCHEMA, INSTITUTIONAL, REMITTANCE, inbound_rows, text
 
@@ -42,3 +43,15 @@ def test_malformed_files_are_copied_aside_as_they_arrive(spark, tmp_path):
         "a": "converted", "b": "converted", "c": "quarantined", "d": "quarantined"}
     copies = spark.read.parquet(f"{out}/quarantine").collect()
     assert {r.path: (bytes(r.payload).decode(), r.error_codes) for r in copies} == {"c": (docs["c"], ["not_x12"]), "d": (docs["d"], ["missing_trailer"])}
+
+
+def test_faults_are_looked_for_once_in_each_batch(spark, tmp_path, monkeypatch):
+    searches, search = [], faults.segment_faults
+    for module in (faults, decoded):
+        monkeypatch.setattr(module, "segment_faults", lambda segs: searches.append(segs) or search(segs))
+    files = spark.createDataFrame(inbound_rows({"a": text(INSTITUTIONAL), "b": text(INSTITUTIONAL[:-1])}), INBOUND_SCHEMA)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    jobs.land(files, landing, "path", 1)
+    jobs.ingest_stream(spark, landing, out, str(tmp_path / "progress"), files.schema)
+    assert len(searches) == 1
+    assert {r.path for r in spark.read.parquet(f"{out}/claims").collect()} == {"a"}
